@@ -84,14 +84,17 @@ def model_degradation(errors: DataFrame, expected_mae: float = EXPECTED_MAE,
 def score_batch(buffer: DataFrame, replies: DataFrame, batch_ids: list[str],
                 expected_mae: float = EXPECTED_MAE, expected_rmse: float = EXPECTED_RMSE,
                 tol: float = TOLERANCE) -> DataFrame:
-    """Per batch: rows, scored, missing, MAE, RMSE, change percents and the degradation flag."""
-    frames = None
-    for b in batch_ids:
-        rows = apply_predictions(buffer.filter(F.col("batch_id") == b).drop("predicted_rating")
-                                 .withColumn("predicted_rating", F.lit(None).cast("double")),
-                                 replies, b)
-        frames = rows if frames is None else frames.unionByName(rows)
-    errors = prediction_errors(frames, ["batch_id"])
+    """Per batch: rows, scored, missing, MAE, RMSE, change percents and the degradation flag.
+
+    All batches are scored in one pass: the replies are reduced to one
+    prediction per (batch, user, movie) and joined on that key.
+    """
+    preds = (replies.filter(F.col("batch_id").isin(batch_ids))
+             .groupBy("batch_id", F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"))
+             .agg(F.max(clean_value("rating")).alias("predicted_rating")))
+    rows = (buffer.filter(F.col("batch_id").isin(batch_ids)).select("batch_id", "userId", "movieId", "rating")
+            .join(preds, ["batch_id", "userId", "movieId"], "left"))
+    errors = prediction_errors(rows, ["batch_id"])
     degr = model_degradation(errors, expected_mae, expected_rmse, tol,
                              keep=["batch_id", "n_rows", "n_scored", "n_missing"])
     return degr.select("batch_id", "n_rows", "n_scored", "n_missing", "mae", "rmse",
@@ -120,3 +123,27 @@ def score_with(pairs: DataFrame, fn: Callable[[pd.DataFrame], pd.Series | list],
 
     return (pairs.select(F.col(user_col).alias("user_id"), F.col(movie_col).alias("movie_id"))
             .mapInPandas(run, "user_id long, movie_id long, rating double"))
+
+
+# Largest catalogue the movie-mean scorer will ship to every task.
+MAX_SCORER_MOVIES = 5_000_000
+
+
+def movie_mean_scorer(train: DataFrame) -> Callable[[pd.DataFrame], pd.Series]:
+    """A batch scorer: the movie's mean train rating, or the overall mean for unknown movies.
+
+    The per-movie table is bounded by the catalogue; its size is checked
+    before it is shipped with the function.
+    """
+    valid = train.filter(is_valid("rating"))
+    n_movies = valid.select("movieId").distinct().count()
+    if n_movies > MAX_SCORER_MOVIES:
+        raise ValueError(f"{n_movies} movies exceed the scorer's limit of {MAX_SCORER_MOVIES}")
+    means = valid.groupBy("movieId").agg(F.avg("rating").alias("m")).toPandas()
+    overall = valid.agg(F.avg("rating")).first()[0]
+    table = dict(zip(means["movieId"].astype("int64"), means["m"].astype("float64")))
+
+    def score(pairs: pd.DataFrame) -> pd.Series:
+        return pairs["movie_id"].map(table).fillna(overall).astype("float64")
+
+    return score
