@@ -130,7 +130,8 @@ def format_decision_log(decisions: DataFrame) -> DataFrame:
     return (decisions.select(
         "id", fmt_minute("decision_date").alias("decision_date"), "decision", "reason",
         F.coalesce(fmt_thousands("buffer_size"), F.lit("N/A")).alias("buffer_size"),
-        F.coalesce(F.format_string("%.4f", F.col("drift_score")), F.lit("N/A")).alias("drift_score"),
+        F.when(F.col("drift_score").isNotNull(), F.format_string("%.4f", F.col("drift_score")))
+        .otherwise(F.lit("N/A")).alias("drift_score"),
         F.coalesce(F.col("drift_score"), F.lit(0.001)).alias("plot_score"), "notes")
         .orderBy("id"))
 

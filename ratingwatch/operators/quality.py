@@ -32,7 +32,8 @@ def filter_low_activity(ratings: DataFrame, min_user: int = 20, min_movie: int =
              .filter(F.col("_n") >= min_user).select("userId"))
     movies = (ratings.groupBy("movieId").agg(F.count(F.lit(1)).alias("_n"))
               .filter(F.col("_n") >= min_movie).select("movieId"))
-    return ratings.join(users, "userId", "left_semi").join(movies, "movieId", "left_semi")
+    cols = ratings.columns
+    return ratings.join(users, "userId", "left_semi").join(movies, "movieId", "left_semi").select(*cols)
 
 
 def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -1,0 +1,86 @@
+"""Compare a Spark result with DuckDB running the query's reference SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["raw_ratings", "raw_movies", "ratings", "ratings_buffer", "incoming_ratings", "score_replies",
+          "ingestion_metadata", "drift_alerts", "retraining_decisions", "model_metrics"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def run_sql(data_dir: str, sql: str):
+    con = duck(data_dir)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, f"{v:.4e}"))
+        elif v is None:
+            out.append((0, ""))
+        else:
+            out.append((2, repr(v)))
+    return out
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def diff(spark_cols, spark_rows, sql_cols, sql_rows, ordered: bool = False) -> str | None:
+    """None when equal, else a short description of the first difference."""
+    if list(spark_cols) != list(sql_cols):
+        return f"columns differ: {list(spark_cols)} vs {list(sql_cols)}"
+    a = [tuple(_norm(v) for v in r) for r in spark_rows]
+    b = [tuple(_norm(v) for v in r) for r in sql_rows]
+    if len(a) != len(b):
+        return f"row counts differ: {len(a)} vs {len(b)}"
+    if not ordered:
+        a, b = sorted(a, key=_key), sorted(b, key=_key)
+    for i, (x, y) in enumerate(zip(a, b)):
+        if not _same(x, y):
+            return f"row {i} differs: {x} vs {y}"
+    return None
