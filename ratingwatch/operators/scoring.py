@@ -16,10 +16,11 @@ EXPECTED_RMSE = 1.02
 TOLERANCE = 0.10
 
 
-def reply_predictions(replies: DataFrame, batch_id: str) -> DataFrame:
-    """(userId, movieId, prediction): the largest valid reply per pair of one batch."""
-    return (replies.filter(F.col("batch_id") == batch_id)
-            .groupBy(F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"))
+def reply_predictions(replies: DataFrame, batch_ids: str | list[str]) -> DataFrame:
+    """(batch_id, userId, movieId, prediction): the largest valid reply per pair of each batch."""
+    ids = [batch_ids] if isinstance(batch_ids, str) else list(batch_ids)
+    return (replies.filter(F.col("batch_id").isin(ids))
+            .groupBy("batch_id", F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"))
             .agg(F.max(clean_value("rating")).alias("prediction"))
             .filter(F.col("prediction").isNotNull()))
 
@@ -28,26 +29,30 @@ def attach_predictions(buffer: DataFrame, replies: DataFrame, batch_id: str = "b
     """Each buffer row of the batch with its pair's prediction (null if none) and actual rating."""
     rows = buffer.filter(F.col("batch_id") == batch_id)
     preds = reply_predictions(replies, batch_id)
-    return rows.join(preds, ["userId", "movieId"], "left").select(
+    return rows.join(preds, ["batch_id", "userId", "movieId"], "left").select(
         "userId", "movieId", F.col("prediction").alias("predicted_rating"),
         F.col("rating").alias("actual_rating"))
 
 
-def apply_predictions(batch_rows: DataFrame, replies: DataFrame, batch_id: str) -> DataFrame:
-    """The batch's buffer rows with predicted_rating replaced where a prediction exists."""
-    preds = reply_predictions(replies, batch_id)
+def apply_predictions(batch_rows: DataFrame, replies: DataFrame, batch_ids: str | list[str]) -> DataFrame:
+    """Buffer rows of the batches with predicted_rating replaced where a prediction exists.
+
+    Adds ``_updated`` (true where a prediction was applied) for reporting.
+    """
+    preds = reply_predictions(replies, batch_ids)
     cols = batch_rows.columns
-    joined = batch_rows.join(preds, ["userId", "movieId"], "left")
+    joined = batch_rows.join(preds, ["batch_id", "userId", "movieId"], "left")
     return joined.select(*[F.coalesce(F.col("prediction"), F.col("predicted_rating")).alias(c)
-                           if c == "predicted_rating" else F.col(c) for c in cols])
+                           if c == "predicted_rating" else F.col(c) for c in cols],
+                         F.col("prediction").isNotNull().alias("_updated"))
 
 
 def write_back_predictions(buffer: DataFrame, replies: DataFrame,
                            batch_id: str = "batch_w6") -> DataFrame:
     """The whole buffer after storing one batch's predictions; other rows keep their value."""
-    mine = F.col("batch_id") == batch_id
-    return (buffer.filter(~F.coalesce(mine, F.lit(False)))
-            .unionByName(apply_predictions(buffer.filter(mine), replies, batch_id)))
+    mine = F.coalesce(F.col("batch_id") == batch_id, F.lit(False))
+    return (buffer.filter(~mine)
+            .unionByName(apply_predictions(buffer.filter(mine), replies, batch_id).drop("_updated")))
 
 
 def prediction_errors(scored: DataFrame, by: list[str] | None = None,
@@ -87,11 +92,10 @@ def score_batch(buffer: DataFrame, replies: DataFrame, batch_ids: list[str],
     """Per batch: rows, scored, missing, MAE, RMSE, change percents and the degradation flag.
 
     All batches are scored in one pass: the replies are reduced to one
-    prediction per (batch, user, movie) and joined on that key.
+    prediction per (batch, user, movie) and joined on that key.  Stored
+    predictions are ignored; only the replies count.
     """
-    preds = (replies.filter(F.col("batch_id").isin(batch_ids))
-             .groupBy("batch_id", F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"))
-             .agg(F.max(clean_value("rating")).alias("predicted_rating")))
+    preds = reply_predictions(replies, batch_ids).withColumnRenamed("prediction", "predicted_rating")
     rows = (buffer.filter(F.col("batch_id").isin(batch_ids)).select("batch_id", "userId", "movieId", "rating")
             .join(preds, ["batch_id", "userId", "movieId"], "left"))
     errors = prediction_errors(rows, ["batch_id"])

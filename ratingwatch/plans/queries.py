@@ -402,3 +402,11 @@ def recommend_top_k(spark, data_dir):
 
 def promote_if_better(spark, data_dir):
     return recommender.promote_if_better(tables(spark, data_dir).read("model_metrics"))
+
+
+def drift_check(spark, data_dir, min_count: int = 1_000):
+    """The three drift-log rows of a check with a lowered size gate (for small samples)."""
+    t = tables(spark, data_dir)
+    report = drift.drift_report(_train(t), t.read("ratings_buffer"), min_count=min_count,
+                                keep_moments=True)
+    return drift.drift_alert_rows(report, t.read("drift_alerts"), AS_OF)

@@ -98,6 +98,27 @@ QUARANTINE = T.StructType(BATCH_FILE.fields + [
     T.StructField("file_name", T.StringType()),
 ])
 
+BATCH_METRICS = T.StructType([
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("n_scored", T.LongType()),
+    T.StructField("n_missing", T.LongType()),
+    T.StructField("mae", T.DoubleType()),
+    T.StructField("rmse", T.DoubleType()),
+    T.StructField("mae_change_pct", T.DoubleType()),
+    T.StructField("rmse_change_pct", T.DoubleType()),
+    T.StructField("degraded", T.BooleanType()),
+])
+
+STREAM_CHECKS = T.StructType([T.StructField("epoch", T.LongType())] + DRIFT_ALERTS.fields)
+
+STREAM_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("epoch", T.LongType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
+])
+
 # Every table the store knows, with its schema and the column its files are
 # partitioned by (None for small, unpartitioned tables).
 TABLES: dict[str, tuple[T.StructType, str | None]] = {
@@ -115,6 +136,9 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "movies": (RAW_MOVIES, None),
     "movie_features": (MOVIES, None),
     "quarantine": (QUARANTINE, "file_name"),
+    "batch_metrics": (BATCH_METRICS, "batch_id"),
+    "stream_checks": (STREAM_CHECKS, "epoch"),
+    "stream_files": (STREAM_FILES, "file_name"),
 }
 
 # The buffer and the four logs that init_tables creates when absent.

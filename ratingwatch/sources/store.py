@@ -30,6 +30,9 @@ STORAGE_PARTITIONS: dict[str, list[str]] = {
     "ratings": ["data_split", "load_tag"],
     "ratings_buffer": ["batch_id"],
     "quarantine": ["file_name"],
+    "batch_metrics": ["batch_id"],
+    "stream_checks": ["epoch"],
+    "stream_files": ["file_name"],
 }
 INITIAL_LOAD_TAG = "initial"
 
@@ -77,6 +80,25 @@ class Store:
             raise FileNotFoundError(f"table {name} not found under {self.root}")
         return df
 
+    def exists(self, name: str) -> bool:
+        """The table is under ``root`` or, failing that, under ``base``."""
+        if self.has(name):
+            return True
+        return bool(self.base) and self._read_at(self.base, name) is not None
+
+    def stored_schema(self, name: str) -> T.StructType:
+        """The schema as stored, before conforming (for type checks of delivered files)."""
+        for folder in [self.root] + ([self.base] if self.base else []):
+            try:
+                return self.spark.read.parquet(f"{folder}/{name}.parquet").schema
+            except AnalysisException:
+                continue
+        raise FileNotFoundError(f"table {name} not found under {self.root}")
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Materialise ``df`` in the checkpoint folder so later writes cannot change it."""
+        return self._staged(df)
+
     def read_or_empty(self, name: str) -> DataFrame:
         try:
             return self.read(name)
