@@ -176,6 +176,9 @@ def drift_by_genre(spark, data_dir, min_count: int = 1_000):
             .join(movie_genres, "movieId")
             .groupBy("genre", "value").agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc")))
     stats = drift.histogram_statistics(hist, ["genre"])
+    # Genres whose movies have no ratings on either side still get a row.
+    every = movie_genres.select("genre").distinct()
+    stats = every.join(stats, "genre", "left").fillna(0, ["rows_b", "rows_c", "n_b", "n_c"])
     report = drift.report_from_statistics(stats, ["genre"], min_count)
     return report.select("genre", "n_baseline", "n_current", "status", "ks_statistic", "mean_change",
                          "std_change", "drift_detected").orderBy("genre")
