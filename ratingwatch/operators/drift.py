@@ -80,7 +80,8 @@ def histogram_statistics(hist: DataFrame, by: list[str] | None = None) -> DataFr
              .withColumn("cb", F.sum("nb").over(running))
              .withColumn("cc", F.sum("nc").over(running)))
     per_group = steps.groupBy(*by).agg(
-        F.max(F.abs(F.col("cb") / F.col("n_b") - F.col("cc") / F.col("n_c"))).alias("_d"),
+        F.max(F.abs(F.try_divide(F.col("cb"), F.col("n_b")) - F.try_divide(F.col("cc"), F.col("n_c"))))
+        .alias("_d"),
         F.sum(F.col("nb") * F.pow(F.col("value") - F.col("mean_b"), 2)).alias("ss_b"),
         F.sum(F.col("nc") * F.pow(F.col("value") - F.col("mean_c"), 2)).alias("ss_c"))
     out = _join_on(totals, per_group, by, "left")

@@ -35,24 +35,32 @@ def genre_multi_hot(movies: DataFrame) -> DataFrame:
             .select("movieId", flags.alias("genre_flags"), "vocabulary"))
 
 
+def _fit(movies: DataFrame, k: int):
+    """Centred genre vectors, the fitted PCA model and the sign of each component."""
+    hot = genre_multi_hot(movies).select(
+        "movieId", array_to_vector(F.col("genre_flags").cast("array<double>")).alias("x"))
+    first = hot.select("x").first()
+    kk = min(k, len(first[0]) if first else 0)
+    if kk == 0:
+        return None, None, []
+    centred = StandardScaler(withMean=True, withStd=False, inputCol="x", outputCol="xc").fit(hot) \
+        .transform(hot)
+    model = PCA(k=kk, inputCol="xc", outputCol="p").fit(centred)
+    pc = model.pc.toArray()
+    signs = [1.0 if pc[int(np.argmax(np.abs(pc[:, j]))), j] > 0 else -1.0 for j in range(kk)]
+    return centred, model, signs
+
+
 def genre_pca(movies: DataFrame, k: int = 10) -> DataFrame:
     """Project centred genre vectors on the top min(k, genres) principal components.
 
     Each component's entry of largest magnitude is made positive, so the
     result does not depend on the eigen-solver's sign choice.
     """
-    hot = genre_multi_hot(movies).select(
-        "movieId", array_to_vector(F.col("genre_flags").cast("array<double>")).alias("x"))
-    n_genres = len(hot.select("x").first()[0]) if hot.take(1) else 0
-    kk = min(k, n_genres)
-    if kk == 0:
+    centred, model, signs = _fit(movies, k)
+    if model is None:
         return movies.select("movieId", "title", "genres",
                              F.array().cast("array<double>").alias("pca_features"))
-    scaler = StandardScaler(withMean=True, withStd=False, inputCol="x", outputCol="xc").fit(hot)
-    centred = scaler.transform(hot)
-    model = PCA(k=kk, inputCol="xc", outputCol="p").fit(centred)
-    pc = model.pc.toArray()
-    signs = [1.0 if pc[int(np.argmax(np.abs(pc[:, j]))), j] > 0 else -1.0 for j in range(kk)]
     sign_arr = F.array(*[F.lit(s) for s in signs])
     projected = model.transform(centred).select(
         "movieId", F.transform(vector_to_array("p"), lambda v, i: v * F.element_at(sign_arr, i + 1))
@@ -62,14 +70,7 @@ def genre_pca(movies: DataFrame, k: int = 10) -> DataFrame:
 
 def genre_components(movies: DataFrame, k: int = 10) -> np.ndarray:
     """The sign-normalised components as a genres x k array (for checks and reports)."""
-    hot = genre_multi_hot(movies).select(
-        array_to_vector(F.col("genre_flags").cast("array<double>")).alias("x"))
-    n_genres = len(hot.first()[0])
-    kk = min(k, n_genres)
-    centred = StandardScaler(withMean=True, withStd=False, inputCol="x", outputCol="xc").fit(hot) \
-        .transform(hot)
-    pc = PCA(k=kk, inputCol="xc", outputCol="p").fit(centred).pc.toArray()
-    for j in range(kk):
-        if pc[int(np.argmax(np.abs(pc[:, j]))), j] < 0:
-            pc[:, j] = -pc[:, j]
-    return pc
+    _, model, signs = _fit(movies, k)
+    if model is None:
+        return np.zeros((0, 0))
+    return np.array(model.pc.toArray()) * np.array(signs)
