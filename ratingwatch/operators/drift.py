@@ -52,44 +52,45 @@ def value_histogram(baseline: DataFrame, current: DataFrame, col: str = "rating"
         F.count_if(~F.col("_b")).alias("nc"))
 
 
-def _join_on(left: DataFrame, right: DataFrame, by: list[str], how: str) -> DataFrame:
-    if by:
-        return left.join(right, by, how)
-    return left.crossJoin(right) if how == "inner" else left.join(right, F.lit(True), how)
-
-
 def histogram_statistics(hist: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per group: row counts, valid counts, means, sample deviations and KS distance.
 
     Columns: by..., rows_b, rows_c, n_b, n_c, mean_b, mean_c, std_b, std_c, ks.
+
+    One window pass over the histogram (partitioned by the groups) gives the
+    group totals and the running counts in value order; one aggregation on
+    the same partitioning then reduces each group, so the raw inputs are
+    scanned once and the histogram is shuffled once.
     """
     by = list(by or [])
     valid = is_valid("value")
-    totals = hist.groupBy(*by).agg(
+    vb = F.when(valid, F.col("nb")).otherwise(F.lit(0))
+    vc = F.when(valid, F.col("nc")).otherwise(F.lit(0))
+    group = Window.partitionBy(*by)
+    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    w = (hist
+         .withColumn("_n_b", F.sum(vb).over(group))
+         .withColumn("_n_c", F.sum(vc).over(group))
+         .withColumn("_mean_b", F.try_divide(F.sum(F.when(valid, F.col("nb") * F.col("value"))).over(group),
+                                             F.col("_n_b")))
+         .withColumn("_mean_c", F.try_divide(F.sum(F.when(valid, F.col("nc") * F.col("value"))).over(group),
+                                             F.col("_n_c")))
+         .withColumn("_cb", F.sum(vb).over(running))
+         .withColumn("_cc", F.sum(vc).over(running)))
+    gap = F.abs(F.try_divide(F.col("_cb"), F.col("_n_b")) - F.try_divide(F.col("_cc"), F.col("_n_c")))
+    grouped = w.groupBy(*by) if by else w
+    out = grouped.agg(
         F.sum("nb").alias("rows_b"), F.sum("nc").alias("rows_c"),
-        F.sum(F.when(valid, F.col("nb")).otherwise(0)).alias("n_b"),
-        F.sum(F.when(valid, F.col("nc")).otherwise(0)).alias("n_c"),
-        F.sum(F.when(valid, F.col("nb") * F.col("value"))).alias("s_b"),
-        F.sum(F.when(valid, F.col("nc") * F.col("value"))).alias("s_c"))
-    totals = (totals
-              .withColumn("mean_b", F.when(F.col("n_b") > 0, F.col("s_b") / F.col("n_b")))
-              .withColumn("mean_c", F.when(F.col("n_c") > 0, F.col("s_c") / F.col("n_c"))))
-    running = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    steps = (_join_on(hist.filter(valid), totals.select(*by, "n_b", "n_c", "mean_b", "mean_c"),
-                      by, "inner")
-             .withColumn("cb", F.sum("nb").over(running))
-             .withColumn("cc", F.sum("nc").over(running)))
-    per_group = steps.groupBy(*by).agg(
-        F.max(F.abs(F.try_divide(F.col("cb"), F.col("n_b")) - F.try_divide(F.col("cc"), F.col("n_c"))))
-        .alias("_d"),
-        F.sum(F.col("nb") * F.pow(F.col("value") - F.col("mean_b"), 2)).alias("ss_b"),
-        F.sum(F.col("nc") * F.pow(F.col("value") - F.col("mean_c"), 2)).alias("ss_c"))
-    out = _join_on(totals, per_group, by, "left")
+        F.max("_n_b").alias("n_b"), F.max("_n_c").alias("n_c"),
+        F.max("_mean_b").alias("mean_b"), F.max("_mean_c").alias("mean_c"),
+        F.max(F.when(valid, gap)).alias("_d"),
+        F.sum(F.when(valid, F.col("nb") * F.pow(F.col("value") - F.col("_mean_b"), 2))).alias("_ss_b"),
+        F.sum(F.when(valid, F.col("nc") * F.pow(F.col("value") - F.col("_mean_c"), 2))).alias("_ss_c"))
     both = (F.col("n_b") > 0) & (F.col("n_c") > 0)
     return out.select(
         *by, "rows_b", "rows_c", "n_b", "n_c", "mean_b", "mean_c",
-        F.when(F.col("n_b") >= 2, F.sqrt(F.col("ss_b") / (F.col("n_b") - 1))).alias("std_b"),
-        F.when(F.col("n_c") >= 2, F.sqrt(F.col("ss_c") / (F.col("n_c") - 1))).alias("std_c"),
+        F.when(F.col("n_b") >= 2, F.sqrt(F.col("_ss_b") / (F.col("n_b") - 1))).alias("std_b"),
+        F.when(F.col("n_c") >= 2, F.sqrt(F.col("_ss_c") / (F.col("n_c") - 1))).alias("std_c"),
         F.when(both, F.col("_d")).alias("ks"))
 
 
