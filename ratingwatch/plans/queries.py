@@ -220,6 +220,11 @@ def stamp_batch(spark, data_dir, n: int = 10):
     return ingest.stamp_batch(ingest.batch_file(incoming, n), n, LOAD_AS_OF)
 
 
+def next_batch(spark, data_dir):
+    from ratingwatch.operators import ingest
+    return ingest.next_batch(tables(spark, data_dir).read("ratings_buffer"), 8)
+
+
 def recent_alerts(spark, data_dir):
     return logs.recent_alerts(tables(spark, data_dir).read("drift_alerts"), AS_OF)
 
