@@ -40,14 +40,18 @@ def with_positions(df: DataFrame, keys: list[str] | None = None, descending: boo
     arbitrary order, so keys should make rows unique up to exact repeats.
     """
     keys = keys or TIME_ORDER
-    order = _order(keys, descending)
+    # The scan order breaks ties last, so that many exact copies of one row
+    # can still be spread over several range partitions.
+    order = _order(keys, descending) + [F.col("_tie").asc()]
     n = _num_partitions(df, num_partitions)
     pid = F.spark_partition_id()
-    ranged = (df.repartitionByRange(n, *order)
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", pid)
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(pid.cast("long"), 33)))
+                          - F.shiftleft(pid.cast("long"), 33))
+              .drop("_tie"))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

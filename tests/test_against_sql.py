@@ -1,11 +1,11 @@
-"""Every query that has reference SQL returns what DuckDB returns on the same tables."""
+"""Every query with expected-result SQL returns what DuckDB returns on the same tables."""
 
 import os
 from pathlib import Path
 
 import pytest
 
-import oracle
+import duck
 from ratingwatch.plans import queries, runs
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "ratingwatch" / "plans" / "sql"
@@ -25,6 +25,6 @@ def test_matches_sql(spark, data_root, name):
     sql = (SQL_DIR / f"{name}.sql").read_text()
     for folder in folders:
         df = _fn(name)(spark, folder)
-        cols, rows = oracle.run_sql(folder, sql)
-        problem = oracle.diff(df.columns, df.collect(), cols, rows)
+        cols, rows = duck.run_sql(folder, sql)
+        problem = duck.diff(df.columns, df.collect(), cols, rows)
         assert problem is None, f"{name} on {folder}: {problem}"
