@@ -418,3 +418,19 @@ def drift_check(spark, data_dir, min_count: int = 1_000):
     report = drift.drift_report(_train(t), t.read("ratings_buffer"), min_count=min_count,
                                 keep_moments=True)
     return drift.drift_alert_rows(report, t.read("drift_alerts"), AS_OF)
+
+
+def drift_per_batch(spark, data_dir):
+    """The drift report of each numbered batch on its own rows (not cumulative)."""
+    t = tables(spark, data_dir)
+    return drift.drift_by_batch(_train(t), t.read("ratings_buffer"), cumulative=False)
+
+
+def most_active(spark, data_dir):
+    """The user and the movie with the most rows in the raw export (lowest id on ties)."""
+    raw = tables(spark, data_dir).read("raw_ratings")
+    users = profiles.most_active(raw, "userId").select(F.lit("user").alias("entity"),
+                                                       F.col("userId").alias("key"), "n_ratings")
+    movies = profiles.most_active(raw, "movieId").select(F.lit("movie").alias("entity"),
+                                                         F.col("movieId").alias("key"), "n_ratings")
+    return users.unionByName(movies)
