@@ -285,3 +285,14 @@ def test_score_with_failing_chunks_give_null(spark):
     assert len(ok) == 50 and all(math.isclose(r.rating, r.movie_id * 0.1) for r in ok)
     bad = scoring.score_with(pairs.filter("movieId % 2 = 0").repartition(1), flaky).collect()
     assert len(bad) == 25 and all(r.rating is None for r in bad)
+
+
+def test_recommend_covers_users_without_factors(spark):
+    # Made-up ratings; user 9 has only an unusable (NaN) buffer rating.
+    rows = [(u, m, float(1 + (u * m) % 5), 100 + u * 10 + m, "train", AS_OF) for u in range(1, 6) for m in range(1, 5)]
+    ratings = spark.createDataFrame(rows, schemas.RATINGS)
+    buffer = spark.createDataFrame([(9, 1, float("nan"), 900, "batch_w1", AS_OF, None)], schemas.RATINGS_BUFFER)
+    movies = spark.createDataFrame([(m, f"t{m}", "Drama") for m in range(1, 5)], schemas.RAW_MOVIES)
+    recs = recommender.recommend_top_k(ratings, buffer, movies, k=2).collect()
+    assert [r.rank for r in recs if r.userId == 9] == [1, 2]
+    assert all(r.movieId != 1 for r in recs)
