@@ -136,18 +136,28 @@ MAX_SCORER_MOVIES = 5_000_000
 def movie_mean_scorer(train: DataFrame) -> Callable[[pd.DataFrame], pd.Series]:
     """A batch scorer: the movie's mean train rating, or the overall mean for unknown movies.
 
-    The per-movie table is bounded by the catalogue; its size is checked
-    before it is shipped with the function.
+    The per-movie table is bounded by the catalogue; its size is checked and
+    it is shipped once per executor as a broadcast variable (sorted ids and
+    means, looked up with a binary search).
     """
+    import numpy as np
+
     valid = train.filter(is_valid("rating"))
     n_movies = valid.select("movieId").distinct().count()
     if n_movies > MAX_SCORER_MOVIES:
         raise ValueError(f"{n_movies} movies exceed the scorer's limit of {MAX_SCORER_MOVIES}")
-    means = valid.groupBy("movieId").agg(F.avg("rating").alias("m")).toPandas()
+    means = (valid.groupBy("movieId").agg(F.avg("rating").alias("m")).orderBy("movieId").toPandas())
     overall = valid.agg(F.avg("rating")).first()[0]
-    table = dict(zip(means["movieId"].astype("int64"), means["m"].astype("float64")))
+    table = train.sparkSession.sparkContext.broadcast(
+        (means["movieId"].to_numpy(dtype="int64"), means["m"].to_numpy(dtype="float64"),
+         float(overall) if overall is not None else float("nan")))
 
     def score(pairs: pd.DataFrame) -> pd.Series:
-        return pairs["movie_id"].map(table).fillna(overall).astype("float64")
+        ids, values, fallback = table.value
+        movie = pairs["movie_id"].to_numpy(dtype="int64")
+        if len(ids) == 0:
+            return pd.Series(np.full(len(movie), fallback), dtype="float64")
+        at = np.minimum(np.searchsorted(ids, movie), len(ids) - 1)
+        return pd.Series(np.where(ids[at] == movie, values[at], fallback), dtype="float64")
 
     return score

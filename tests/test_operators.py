@@ -296,3 +296,24 @@ def test_recommend_covers_users_without_factors(spark):
     recs = recommender.recommend_top_k(ratings, buffer, movies, k=2).collect()
     assert [r.rank for r in recs if r.userId == 9] == [1, 2]
     assert all(r.movieId != 1 for r in recs)
+
+
+def test_recommend_matches_brute_force(spark):
+    import numpy as np
+    # Made-up ratings: 12 users, 9 movies, two taste groups, some repeats.
+    rows = [(u, m, 4.5 if (u % 2 == 0) == (m % 2 == 0) else 1.0, 10 * u + m, "train", AS_OF)
+            for u in range(1, 13) for m in range(1, 10) if (u * m) % 4]
+    rows += rows[:3]
+    ratings = spark.createDataFrame(rows, schemas.RATINGS)
+    buffer = spark.createDataFrame([(u, 9, 3.0, 999, "batch_w1", AS_OF, None) for u in (1, 2, 3)], schemas.RATINGS_BUFFER)
+    movies = spark.createDataFrame([(m, f"t{m}", "Drama") for m in range(1, 9)], schemas.RAW_MOVIES)
+    data = ratings.select("userId", "movieId", "rating").unionByName(buffer.select("userId", "movieId", "rating"))
+    model = recommender.fit_factors(data, rank=3, seed=7)
+    got = recommender.recommend_with(model, ratings, buffer, movies, k=3).collect()
+    uf = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    itf = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    seen = {(r[0], r[1]) for r in rows} | {(u, 9) for u in (1, 2, 3)}
+    for u in (1, 2, 3):
+        scored = sorted(((-float(np.float32(uf[u] @ itf[m])), m) for m in range(1, 9) if (u, m) not in seen and m in itf))
+        expected = [m for _, m in scored[:3]]
+        assert [r.movieId for r in got if r.userId == u] == expected
