@@ -102,14 +102,20 @@ def stream_drift(spark: SparkSession, source: str, baseline: DataFrame, store: S
                 .select(F.coalesce("value", "_v").alias("value"),
                         F.coalesce("nb", F.lit(0)).cast("long").alias("nb"),
                         F.coalesce("nc", F.lit(0)).cast("long").alias("nc")))
-        report = drift.report_from_statistics(drift.histogram_statistics(hist), min_count=min_count)
-        existing = store.read_or_empty("stream_checks").filter(F.col("epoch") == epoch)
-        if existing.take(1):
-            return
-        rows = store.stage(drift.drift_alert_rows(report, store.read_or_empty("drift_alerts"), as_of))
-        if rows.take(1):
+        # A replayed trigger reuses the rows it recorded, and only ids that
+        # are not in the log yet are appended, so each trigger lands once.
+        recorded = store.read_or_empty("stream_checks").filter(F.col("epoch") == epoch)
+        if recorded.take(1):
+            rows = recorded.drop("epoch")
+        else:
+            report = drift.report_from_statistics(drift.histogram_statistics(hist), min_count=min_count)
+            rows = store.stage(drift.drift_alert_rows(report, store.read_or_empty("drift_alerts"), as_of))
+            if not rows.take(1):
+                return
             store.replace_partitions("stream_checks", rows.withColumn("epoch", F.lit(int(epoch))))
-            store.append("drift_alerts", rows)
+        missing = store.stage(rows.join(store.read_or_empty("drift_alerts").select("id"), "id", "left_anti"))
+        if missing.take(1):
+            store.append("drift_alerts", missing)
 
     return _run(running.writeStream.outputMode("complete").foreachBatch(each), checkpoint, available_now)
 

@@ -190,3 +190,30 @@ def test_approx_overview_within_five_percent(spark, sf001):
     assert approx.mean_rating == pytest.approx(exact.mean_rating, rel=1e-9)
     for col in ("n_users", "n_movies", "n_pairs"):
         assert abs(approx[col] - exact[col]) <= 0.05 * exact[col]
+
+
+def test_stream_drift_restart_adds_nothing(spark, sf001):
+    store = fresh(spark, sf001, "drift_restart")
+    baseline = store.read("ratings").filter("data_split = 'train'")
+    source = streams.file_glob(f"{sf001}/ratings_buffer.parquet")
+    checkpoint = f"{store.root}/_ckpt"
+    before = store.read("drift_alerts").count()
+    streams.stream_drift(spark, source, baseline, store, checkpoint)
+    after_first = store.read("drift_alerts").count()
+    assert after_first == before + 3
+    streams.stream_drift(spark, source, baseline, store, checkpoint)
+    assert store.read("drift_alerts").count() == after_first
+    assert streams.last_checks(store).count() == 3
+
+
+def test_stream_score_restart_writes_nothing_twice(spark, sf001):
+    store = fresh(spark, sf001, "score_restart")
+    source = streams.file_glob(f"{sf001}/ratings_buffer.parquet")
+    checkpoint = f"{store.root}/_ckpt"
+    ids = ["batch_w6", "batch_w7", "batch_w8"]
+    streams.stream_score(spark, source, store.read("score_replies"), store, checkpoint, ids)
+    once = bag(streams.batch_metrics(store))
+    buffer_once = bag(store.read("ratings_buffer"))
+    streams.stream_score(spark, source, store.read("score_replies"), store, checkpoint, ids)
+    assert bag(streams.batch_metrics(store)) == once
+    assert bag(store.read("ratings_buffer")) == buffer_once
