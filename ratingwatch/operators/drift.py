@@ -94,16 +94,73 @@ def histogram_statistics(hist: DataFrame, by: list[str] | None = None) -> DataFr
         F.when(both, F.col("_d")).alias("ks"))
 
 
+def spread_histogram_statistics(hist: DataFrame, by: list[str] | None = None,
+                                num_partitions: int | None = None) -> DataFrame:
+    """The same statistics for a histogram too large for one task (a continuous column).
+
+    The valid rows are range-partitioned on (groups, value); running counts
+    are taken inside each partition and shifted by the counts of the
+    group's earlier partitions, which come from a table of at most
+    partitions x groups rows.  Exact; the partitioning affects only balance.
+    """
+    by = list(by or [])
+    valid = is_valid("value")
+    n = num_partitions or max(1, int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    totals = hist.groupBy(*by).agg(
+        F.sum("nb").alias("rows_b"), F.sum("nc").alias("rows_c"),
+        F.sum(F.when(valid, F.col("nb")).otherwise(0)).alias("n_b"),
+        F.sum(F.when(valid, F.col("nc")).otherwise(0)).alias("n_c"),
+        F.sum(F.when(valid, F.col("nb") * F.col("value"))).alias("_s_b"),
+        F.sum(F.when(valid, F.col("nc") * F.col("value"))).alias("_s_c"))
+    totals = (totals.withColumn("mean_b", F.try_divide(F.col("_s_b"), F.col("n_b")))
+              .withColumn("mean_c", F.try_divide(F.col("_s_c"), F.col("n_c"))).drop("_s_b", "_s_c"))
+    ranged = (hist.filter(valid).repartitionByRange(n, *by, "value")
+              .withColumn("_pid", F.spark_partition_id()))
+    sums = ranged.groupBy(*by, "_pid").agg(F.sum("nb").alias("_pb"), F.sum("nc").alias("_pc"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*by, "_pid", F.coalesce(F.sum("_pb").over(earlier), F.lit(0)).alias("_ob"),
+                          F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_oc"))
+    inside = Window.partitionBy(*by, "_pid").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = (ranged.withColumn("_rb", F.sum("nb").over(inside))
+             .withColumn("_rc", F.sum("nc").over(inside))
+             .join(offsets, [*by, "_pid"]))
+    moments = totals.select(*by, "n_b", "n_c", "mean_b", "mean_c")
+    steps = local.join(moments, by) if by else local.crossJoin(moments)
+    gap = F.abs(F.try_divide(F.col("_ob") + F.col("_rb"), F.col("n_b"))
+                - F.try_divide(F.col("_oc") + F.col("_rc"), F.col("n_c")))
+    grouped = steps.groupBy(*by) if by else steps
+    per_group = grouped.agg(
+        F.max(gap).alias("_d"),
+        F.sum(F.col("nb") * F.pow(F.col("value") - F.col("mean_b"), 2)).alias("_ss_b"),
+        F.sum(F.col("nc") * F.pow(F.col("value") - F.col("mean_c"), 2)).alias("_ss_c"))
+    out = totals.join(per_group, by, "left") if by else totals.crossJoin(per_group)
+    both = (F.col("n_b") > 0) & (F.col("n_c") > 0)
+    return out.select(
+        *by, "rows_b", "rows_c", "n_b", "n_c", "mean_b", "mean_c",
+        F.when(F.col("n_b") >= 2, F.sqrt(F.col("_ss_b") / (F.col("n_b") - 1))).alias("std_b"),
+        F.when(F.col("n_c") >= 2, F.sqrt(F.col("_ss_c") / (F.col("n_c") - 1))).alias("std_c"),
+        F.when(both, F.col("_d")).alias("ks"))
+
+
 def drift_statistics(baseline: DataFrame, current: DataFrame, col: str = "rating",
-                     by: list[str] | None = None) -> DataFrame:
-    return histogram_statistics(value_histogram(baseline, current, col, by), by)
+                     by: list[str] | None = None, spread: bool = False) -> DataFrame:
+    """Histogram statistics of the two sides.
+
+    ``spread`` selects the distributed form, for columns with so many
+    distinct values that their histogram should not sit in one task.
+    """
+    hist = value_histogram(baseline, current, col, by)
+    if spread:
+        return spread_histogram_statistics(hist, by)
+    return histogram_statistics(hist, by)
 
 
 def ks_two_sample(baseline: DataFrame, current: DataFrame, col: str = "rating",
-                  threshold: float = KS_THRESHOLD, by: list[str] | None = None) -> DataFrame:
+                  threshold: float = KS_THRESHOLD, by: list[str] | None = None,
+                  spread: bool = False) -> DataFrame:
     """Largest gap between the two empirical CDFs, its p-value, and drift = gap > threshold."""
     by = list(by or [])
-    s = drift_statistics(baseline, current, col, by)
+    s = drift_statistics(baseline, current, col, by, spread)
     return s.select(
         *by, F.col("n_b").alias("n_baseline"), F.col("n_c").alias("n_current"),
         F.col("ks").alias("ks_statistic"),
@@ -174,10 +231,10 @@ REPORT_COLUMNS = ["status", "n_baseline", "n_current", "ks_statistic", "ks_pvalu
 
 def drift_report(baseline: DataFrame, current: DataFrame, col: str = "rating",
                  min_count: int = MIN_COUNT, by: list[str] | None = None,
-                 keep_moments: bool = False, **thresholds) -> DataFrame:
+                 keep_moments: bool = False, spread: bool = False, **thresholds) -> DataFrame:
     """Size gate, then KS, mean and spread tests; any one suffices for drift."""
     by = list(by or [])
-    s = drift_statistics(baseline, current, col, by)
+    s = drift_statistics(baseline, current, col, by, spread)
     report = report_from_statistics(s, by, min_count, **thresholds)
     if keep_moments:
         return report

@@ -50,3 +50,20 @@ def test_split_is_disjoint_complete_and_ordered(spark, rows, ratio):
     test = [r for r in out if r.data_split == "test"]
     if train and test:
         assert max(key(r) for r in train) <= min(key(r) for r in test)
+
+
+@settings(max_examples=3, deadline=None)
+@given(a=st.lists(st.floats(-5, 5, allow_nan=False, width=32), min_size=1, max_size=60),
+       b=st.lists(st.floats(-5, 5, allow_nan=False, width=32), min_size=1, max_size=60))
+def test_spread_statistics_equal_single_task_form(spark, a, b):
+    da = spark.createDataFrame([(float(x), i % 3) for i, x in enumerate(a)], "rating double, g int")
+    db = spark.createDataFrame([(float(x), i % 3) for i, x in enumerate(b)], "rating double, g int")
+    for by in ([], ["g"]):
+        hist = drift.value_histogram(da, db, "rating", by)
+        one = sorted(drift.histogram_statistics(hist, by).collect())
+        many = sorted(drift.spread_histogram_statistics(hist, by, num_partitions=5).collect())
+        assert len(one) == len(many)
+        for x, y in zip(one, many):
+            for u, v in zip(x, y):
+                assert (u is None and v is None) or abs(u - v) <= 1e-9 * max(1.0, abs(u))
+    assert abs(drift.ks_two_sample(da, db, spread=True).first().ks_statistic - brute_ks(a, b)) < 1e-12
