@@ -43,7 +43,7 @@ def is_valid_ts(col) -> Column:
 def epoch_to_ntz(col) -> Column:
     """Unix seconds to a UTC wall-clock TIMESTAMP_NTZ, independent of the session zone."""
     c = _c(col)
-    return F.timestamp_add("SECOND", c, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def batch_no(col="batch_id") -> Column:
@@ -59,10 +59,14 @@ def batch_id_of(n) -> Column:
 
 
 def as_of_literal(as_of) -> Column:
-    """A TIMESTAMP_NTZ literal for a datetime or an ISO string."""
+    """A TIMESTAMP_NTZ literal for a naive datetime or an ISO string.
+
+    The value goes through text, so neither the Python process's nor the
+    session's time zone can shift it.
+    """
     if isinstance(as_of, str):
         as_of = _dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def fmt_minute(col) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingwatch import schemas
+from ratingwatch.functions import as_of_literal
 from ratingwatch.operators import features, profiles, recommender
 from ratingwatch.plans import jobs, queries, runs
 from ratingwatch.session import new_work_dir
@@ -52,7 +53,7 @@ def test_promote_retry_adds_rows_once(spark, sf0001):
     buffer_rows = store.read("ratings_buffer").count()
     # A first run that stopped after writing ratings, before clearing the buffer.
     rows = store.read("ratings_buffer").select(*schemas.RATING_COLS, F.lit("train").alias("data_split"),
-                                               F.lit(AS_OF).cast("timestamp_ntz").alias("loaded_at"))
+                                               as_of_literal(AS_OF).alias("loaded_at"))
     store.replace("ratings", store.read("ratings"))
     store.replace_partitions("ratings", rows, load_tag=f"promoted-{AS_OF:%Y%m%d%H%M%S}")
     after = jobs.promote_buffer(store, AS_OF)
