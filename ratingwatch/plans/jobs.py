@@ -87,10 +87,10 @@ def ingest_rows(store: Store, rows: DataFrame, n: int, as_of) -> IngestResult:
     n_rejected = rejected.count()
     if n_rejected:
         store.replace_partitions("quarantine", rejected,
-                                 keep=~_is("file_name", f"{bid}.parquet"))
+                                 keep=~_is("file_name", f"{bid}.parquet"), staged=True)
     others = ~_is("batch_id", bid)
     if store.has("ratings_buffer") and accepted.take(1):
-        store.replace_partitions("ratings_buffer", accepted)
+        store.replace_partitions("ratings_buffer", accepted, staged=True)
     else:
         store.replace("ratings_buffer", store.read_or_empty("ratings_buffer").filter(others)
                       .unionByName(accepted))
@@ -156,7 +156,7 @@ def score_batches(store: Store, batch_ids: list[str], expected_mae: float = scor
     n_updated = updated.filter(F.col("_updated")).count()
     rows = updated.drop("_updated")
     if store.has("ratings_buffer"):
-        store.replace_partitions("ratings_buffer", rows)
+        store.replace_partitions("ratings_buffer", rows, staged=True)
     else:
         store.replace("ratings_buffer", buffer.filter(~F.coalesce(F.col("batch_id").isin(batch_ids),
                                                                    F.lit(False))).unionByName(rows))
@@ -178,7 +178,7 @@ def monitor_drift(store: Store, as_of, min_count: int = drift.MIN_COUNT) -> Moni
                                             keep_moments=True))
     rows = store.stage(drift.drift_alert_rows(report, store.read_or_empty("drift_alerts"), as_of))
     if rows.take(1):
-        store.append("drift_alerts", rows)
+        store.append("drift_alerts", rows, staged=True)
     return MonitorResult(rows.orderBy("id"), report.select(*drift.REPORT_COLUMNS))
 
 
@@ -214,7 +214,7 @@ def evaluate_and_log(store: Store, model_version: str, as_of) -> DataFrame:
     row = store.stage(recommender.evaluate_model(
         store.read("ratings_buffer"), store.read("ratings"), store.read_or_empty("model_metrics"),
         model_version, as_of))
-    store.append("model_metrics", row)
+    store.append("model_metrics", row, staged=True)
     return row
 
 
@@ -243,7 +243,7 @@ def decide_and_retrain(store: Store, as_of, work_dir: str, hours: float = decisi
                 f"{work_dir}/failure.parquet")
     row = store.stage(decisions.decision_row(decision, alerts, store.read_or_empty("retraining_decisions"),
                                              as_of, success, hours))
-    store.append("retraining_decisions", row)
+    store.append("retraining_decisions", row, staged=True)
     return row
 
 

@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingwatch.operators import (drift, features, logs, ordering, profiles, quality, recommender,
-                                   scoring, shares)
+from ratingwatch.operators import (decisions, drift, features, ingest, logs, ordering, profiles,
+                                   quality, recommender, scoring, shares)
 from ratingwatch.session import apply_settings
 from ratingwatch.sources.store import Store
 
@@ -185,13 +185,11 @@ def drift_by_genre(spark, data_dir, min_count: int = 1_000):
 
 
 def retraining_decision(spark, data_dir):
-    from ratingwatch.operators import decisions
     t = tables(spark, data_dir)
     return decisions.retraining_decision(t.read("drift_alerts"), t.read("ratings_buffer"), AS_OF)
 
 
 def decision_row(spark, data_dir):
-    from ratingwatch.operators import decisions
     t = tables(spark, data_dir)
     alerts = t.read("drift_alerts")
     decision = decisions.retraining_decision(alerts, t.read("ratings_buffer"), AS_OF)
@@ -200,7 +198,6 @@ def decision_row(spark, data_dir):
 
 
 def retraining_flag(spark, data_dir):
-    from ratingwatch.operators import decisions
     return decisions.retraining_flag(tables(spark, data_dir).read("drift_alerts"), AS_OF)
 
 
@@ -215,13 +212,11 @@ def select_batch(spark, data_dir):
 
 
 def stamp_batch(spark, data_dir, n: int = 10):
-    from ratingwatch.operators import ingest
     incoming = tables(spark, data_dir).read("incoming_ratings")
     return ingest.stamp_batch(ingest.batch_file(incoming, n), n, LOAD_AS_OF)
 
 
 def next_batch(spark, data_dir):
-    from ratingwatch.operators import ingest
     return ingest.next_batch(tables(spark, data_dir).read("ratings_buffer"), 8)
 
 
@@ -279,7 +274,6 @@ def format_batch_stats(spark, data_dir):
 
 def upsert_ingestion_log_result(spark, data_dir):
     """The merged load log (without writing it): entries are the buffer's per-batch counts."""
-    from ratingwatch.operators import ingest
     t = tables(spark, data_dir)
     entries = ingest.buffer_entries(t.read("ratings_buffer"))
     return logs.upsert_ingestion_log(t.read("ingestion_metadata"), entries, LOAD_AS_OF)

@@ -104,15 +104,12 @@ def train_recommender(spark, data_dir):
 
 
 def dashboard_refresh(spark, data_dir):
-    """The dashboard's five result sets as (result_set, payload JSON) rows.
-
-    The buffer projection used by three of them is cached for the refresh.
-    """
+    """The dashboard's five result sets as (result_set, payload JSON) rows, in one DataFrame."""
     apply_settings(spark)
     t = Store(spark, data_dir)
     ratings = t.read("ratings")
     buffer = t.read("ratings_buffer").select("userId", "movieId", "rating", "timestamp", "batch_id",
-                                             "ingested_at").cache()
+                                             "ingested_at")
     alerts, decisions = t.read("drift_alerts"), t.read("retraining_decisions")
     sets = {
         "system_overview": profiles.system_stats(ratings, buffer),

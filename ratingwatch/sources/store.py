@@ -128,33 +128,40 @@ class Store:
         return writer
 
     def replace(self, name: str, df: DataFrame, load_tag: str | None = None) -> None:
-        """Replace the whole table with ``df``."""
+        """Replace the whole table with ``df`` (staged first, as it may read the table)."""
         staged = self._staged(self._with_storage_columns(name, df, load_tag))
         self._writer(name, staged, "overwrite", dynamic=False).parquet(self.location(name))
 
-    def append(self, name: str, df: DataFrame, load_tag: str | None = None) -> None:
-        """Append rows; a table only in ``base`` is first copied under ``root``."""
-        if not self.has(name):
-            self.replace(name, self.read_or_empty(name).unionByName(conform(df, schemas.schema_of(name))),
-                         load_tag)
-            return
-        staged = self._staged(self._with_storage_columns(name, df, load_tag))
-        self._writer(name, staged, "append", dynamic=False).parquet(self.location(name))
+    def append(self, name: str, df: DataFrame, load_tag: str | None = None,
+               staged: bool = False) -> None:
+        """Append rows; a table only in ``base`` is first copied under ``root``.
+
+        ``staged`` says that ``df`` is already materialised and independent of
+        the table, so it is written without another checkpoint.
+        """
+        if not self.has(name) and self.exists(name):
+            self.replace(name, self.read(name))
+        rows = self._with_storage_columns(name, df, load_tag)
+        if not staged:
+            rows = self._staged(rows)
+        self._writer(name, rows, "append", dynamic=False).parquet(self.location(name))
 
     def replace_partitions(self, name: str, df: DataFrame, keep: Column | None = None,
-                           load_tag: str | None = None) -> None:
+                           load_tag: str | None = None, staged: bool = False) -> None:
         """Replace only the partitions that ``df`` holds rows for.
 
         ``keep`` selects the old rows that survive when the table still has
         to be copied from ``base`` (it must drop the replaced partitions).
         """
-        if not self.has(name):
-            old = self.read_or_empty(name)
+        if not self.has(name) and self.exists(name):
+            old = self.read(name)
             if keep is not None:
                 old = old.filter(keep)
             self.replace(name, old)
-        staged = self._staged(self._with_storage_columns(name, df, load_tag))
-        self._writer(name, staged, "overwrite", dynamic=True).parquet(self.location(name))
+        rows = self._with_storage_columns(name, df, load_tag)
+        if not staged:
+            rows = self._staged(rows)
+        self._writer(name, rows, "overwrite", dynamic=True).parquet(self.location(name))
 
     def clear(self, name: str) -> None:
         """Empty the table, keeping its schema."""

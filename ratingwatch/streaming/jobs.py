@@ -112,10 +112,10 @@ def stream_drift(spark: SparkSession, source: str, baseline: DataFrame, store: S
             rows = store.stage(drift.drift_alert_rows(report, store.read_or_empty("drift_alerts"), as_of))
             if not rows.take(1):
                 return
-            store.replace_partitions("stream_checks", rows.withColumn("epoch", F.lit(int(epoch))))
+            store.replace_partitions("stream_checks", rows.withColumn("epoch", F.lit(int(epoch))), staged=True)
         missing = store.stage(rows.join(store.read_or_empty("drift_alerts").select("id"), "id", "left_anti"))
         if missing.take(1):
-            store.append("drift_alerts", missing)
+            store.append("drift_alerts", missing, staged=True)
 
     return _run(running.writeStream.outputMode("complete").foreachBatch(each), checkpoint, available_now)
 
@@ -159,7 +159,7 @@ def stream_score(spark: SparkSession, source: str, replies: DataFrame, store: St
         ids = [r[0] for r in metrics.select("batch_id").collect()]
         if not ids:
             return
-        store.replace_partitions("batch_metrics", metrics)
+        store.replace_partitions("batch_metrics", metrics, staged=True)
         jobs.score_batches(store, ids, expected_mae, expected_rmse, tol)
 
     return _run(sums.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
