@@ -119,26 +119,25 @@ STREAM_FILES = T.StructType([
     T.StructField("ingested_at", T.TimestampNTZType()),
 ])
 
-# Every table the store knows, with its schema and the column its files are
-# partitioned by (None for small, unpartitioned tables).
-TABLES: dict[str, tuple[T.StructType, str | None]] = {
-    "raw_ratings": (RAW_RATINGS, None),
-    "raw_movies": (RAW_MOVIES, None),
-    "ratings": (RATINGS, "data_split"),
-    "ratings_buffer": (RATINGS_BUFFER, "batch_id"),
-    "incoming_ratings": (INCOMING_RATINGS, None),
-    "score_replies": (SCORE_REPLIES, None),
-    "ingestion_metadata": (INGESTION_METADATA, None),
-    "model_metrics": (MODEL_METRICS, None),
-    "drift_alerts": (DRIFT_ALERTS, None),
-    "drift_alerts_archive": (DRIFT_ALERTS, None),
-    "retraining_decisions": (RETRAINING_DECISIONS, None),
-    "movies": (RAW_MOVIES, None),
-    "movie_features": (MOVIES, None),
-    "quarantine": (QUARANTINE, "file_name"),
-    "batch_metrics": (BATCH_METRICS, "batch_id"),
-    "stream_checks": (STREAM_CHECKS, "epoch"),
-    "stream_files": (STREAM_FILES, "file_name"),
+# Every table the store knows, by name.
+TABLES: dict[str, T.StructType] = {
+    "raw_ratings": RAW_RATINGS,
+    "raw_movies": RAW_MOVIES,
+    "ratings": RATINGS,
+    "ratings_buffer": RATINGS_BUFFER,
+    "incoming_ratings": INCOMING_RATINGS,
+    "score_replies": SCORE_REPLIES,
+    "ingestion_metadata": INGESTION_METADATA,
+    "model_metrics": MODEL_METRICS,
+    "drift_alerts": DRIFT_ALERTS,
+    "drift_alerts_archive": DRIFT_ALERTS,
+    "retraining_decisions": RETRAINING_DECISIONS,
+    "movies": RAW_MOVIES,
+    "movie_features": MOVIES,
+    "quarantine": QUARANTINE,
+    "batch_metrics": BATCH_METRICS,
+    "stream_checks": STREAM_CHECKS,
+    "stream_files": STREAM_FILES,
 }
 
 # The buffer and the four logs that init_tables creates when absent.
@@ -147,8 +146,4 @@ LOG_TABLES = ["ratings_buffer", "ingestion_metadata", "model_metrics", "drift_al
 
 
 def schema_of(name: str) -> T.StructType:
-    return TABLES[name][0]
-
-
-def partition_column(name: str) -> str | None:
-    return TABLES[name][1] if name in TABLES else None
+    return TABLES[name]

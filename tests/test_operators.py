@@ -317,3 +317,11 @@ def test_recommend_matches_brute_force(spark):
         scored = sorted(((-float(np.float32(uf[u] @ itf[m])), m) for m in range(1, 9) if (u, m) not in seen and m in itf))
         expected = [m for _, m in scored[:3]]
         assert [r.movieId for r in got if r.userId == u] == expected
+
+
+def test_compare_distributions_drops_buffer_only_values(spark):
+    base = ratings_df(spark, [1.0, 1.0, 2.0, None])
+    buf = ratings_df(spark, [2.0, 5.0, float("nan")])
+    out = {r.rating: (r.baseline_count, r.buffer_count, r.difference)
+           for r in shares.compare_distributions(base, buf).collect()}
+    assert out == {1.0: (2, 0, 2), 2.0: (1, 1, 0)}
