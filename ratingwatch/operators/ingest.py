@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingwatch.functions import BATCH_PREFIX, as_of_literal, batch_id_of, batch_no
+from ratingwatch.functions import BATCH_PREFIX, as_of_literal, batch_id_of, batch_no, is_valid
 
 _INTEGER = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 _FLOATING = (T.DoubleType, T.FloatType, T.DecimalType)
@@ -66,6 +66,27 @@ def next_batch(buffer: DataFrame, last: int = 8) -> DataFrame:
         F.when(F.col("next_n").isNotNull(), batch_id_of(F.col("next_n"))).alias("batch_id"))
 
 
-def batch_number_order() -> list:
-    n = batch_no("batch_id")
-    return [n.isNull().asc(), n.asc(), F.col("batch_id").asc()]
+def incoming_preview(incoming: DataFrame, lo: float = 0.5, hi: float = 5.0) -> DataFrame:
+    """Per arrived file: rows, the batch id a load would stamp, and what it would keep aside.
+
+    A file named batch_w{n}.parquet gets 'batch_w{n}' only when no row carries
+    a batch id; rows whose (stamped or delivered) id is not exactly that name
+    would be quarantined.  Ratings outside [lo, hi] or missing are counted
+    too, as loads take them as they are.
+    """
+    name = F.regexp_extract(F.col("file_name"), r"^(batch_w[0-9]+)\.parquet$", 1)
+    per_file = incoming.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("batch_id").alias("n_with_batch_id"),
+        F.count_if(F.col("batch_id") == name).alias("_own"),
+        F.count_if(~is_valid("rating")).alias("n_missing_rating"),
+        F.count_if(is_valid("rating") & ~F.col("rating").between(lo, hi)).alias("n_out_of_range"))
+    stamped = F.when(F.col("n_with_batch_id") == 0, name)
+    accepted = F.when(name == "", F.lit(0)).when(F.col("n_with_batch_id") == 0, F.col("n_rows")) \
+        .otherwise(F.col("_own"))
+    return (per_file.select(
+        "file_name", "n_rows", "n_with_batch_id", F.when(name != "", stamped).alias("stamped_batch_id"),
+        accepted.cast("long").alias("n_accepted"),
+        (F.col("n_rows") - accepted).cast("long").alias("n_quarantined"),
+        "n_missing_rating", "n_out_of_range")
+        .orderBy(batch_no(F.when(name != "", name)).asc_nulls_last(), "file_name"))

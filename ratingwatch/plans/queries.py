@@ -428,3 +428,8 @@ def most_active(spark, data_dir):
     movies = profiles.most_active(raw, "movieId").select(F.lit("movie").alias("entity"),
                                                          F.col("movieId").alias("key"), "n_ratings")
     return users.unionByName(movies)
+
+
+def incoming_preview(spark, data_dir):
+    """What loading each arrived batch file would keep, stamp and set aside."""
+    return ingest.incoming_preview(tables(spark, data_dir).read("incoming_ratings"))
