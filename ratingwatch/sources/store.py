@@ -11,8 +11,8 @@ what it keeps from there.  That lets a job run against a delivered snapshot
 without touching it.
 
 Writes never read the table they replace in the same plan: the new content
-is checkpointed to the shared checkpoint folder first, which cuts the
-lineage to the old files.
+is first written as Parquet under the shared checkpoint folder and read
+back, which cuts the lineage to the old files.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ratingwatch import schemas
-from ratingwatch.session import checkpoint_root
+from ratingwatch.session import new_work_dir
 
 # Storage-only partition columns, added on write and dropped on read.
 STORAGE_PARTITIONS: dict[str, list[str]] = {
@@ -108,8 +108,11 @@ class Store:
     # ---- writes -------------------------------------------------------
 
     def _staged(self, df: DataFrame) -> DataFrame:
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        """Write ``df`` as Parquet to a fresh folder under the shared checkpoint root
+        and read it back: the result no longer depends on the tables it came from."""
+        path = new_work_dir(self.spark, "staged")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _with_storage_columns(self, name: str, df: DataFrame, load_tag: str | None) -> DataFrame:
         df = conform(df, schemas.schema_of(name))
