@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ratingwatch import schemas
@@ -14,15 +16,15 @@ REQUIRED_RAW = {"ratings": schemas.RAW_RATINGS, "movies": schemas.RAW_MOVIES}
 OPTIONAL_RAW = ["tags", "links", "genome-scores", "genome-tags"]
 
 # CSV dialect of the raw files: a header line, double-quoted fields where
-# needed, quotes doubled inside, null as an empty unquoted field, and text
-# kept byte for byte (no trimming).
+# needed, quotes doubled inside, null as an empty unquoted field, an empty
+# string as "" (Spark's default both ways), and text kept byte for byte (no
+# trimming).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -30,6 +32,11 @@ CSV_OPTIONS = {
 }
 
 
+# Quoted empty fields ("") are read as this marker and turned back into empty
+# strings, so that they stay apart from nulls (bare empty fields).
+_EMPTY_MARK = "\u0001"
+
+
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A Parquet file or folder under a declared schema; a missing path is an error."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -58,12 +65,15 @@ def read_raw_csv(spark: SparkSession, directory: str, table: str, schema=None) -
         if table in REQUIRED_RAW:
             raise FileNotFoundError(f"required raw file {path} is missing")
         return None
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select([
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
 
 
 def read_raw_export(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
