@@ -20,6 +20,7 @@ from ratingwatch import schemas
 from ratingwatch.functions import as_of_literal
 from ratingwatch.operators import decisions, drift, ingest, logs, ordering, profiles, recommender, scoring
 from ratingwatch.schemas import RATING_COLS
+from ratingwatch.sources.files import write_csv
 from ratingwatch.sources.store import Store
 
 
@@ -287,8 +288,9 @@ def export_alerts_csv(store: Store, out_dir: str, as_of, features: list[str] | N
     rows = store.stage(logs.format_alert_log(logs.filter_alerts(store.read("drift_alerts"), features,
                                                                show_all)))
     path = f"{out_dir}/drift_log_{_ts(as_of):%Y%m%d}"
-    (rows.orderBy(F.col("alert_date").desc(), F.col("id").desc()).drop("id").coalesce(1)
-     .write.option("header", True).csv(path))
+    # The filtered log is small; one ordered file is what people open.
+    write_csv(rows.orderBy(F.col("alert_date").desc(), F.col("id").desc()).drop("id"), path,
+              single_file=True)
     return rows, path
 
 
