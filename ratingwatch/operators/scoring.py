@@ -37,14 +37,16 @@ def attach_predictions(buffer: DataFrame, replies: DataFrame, batch_id: str = "b
 def apply_predictions(batch_rows: DataFrame, replies: DataFrame, batch_ids: str | list[str]) -> DataFrame:
     """Buffer rows of the batches with predicted_rating replaced where a prediction exists.
 
-    Adds ``_updated`` (true where a prediction was applied) for reporting.
+    Adds ``_updated`` (true where a prediction was applied) and ``_reply``
+    (the reply's prediction alone, null without one) for measuring.
     """
     preds = reply_predictions(replies, batch_ids)
     cols = batch_rows.columns
     joined = batch_rows.join(preds, ["batch_id", "userId", "movieId"], "left")
     return joined.select(*[F.coalesce(F.col("prediction"), F.col("predicted_rating")).alias(c)
                            if c == "predicted_rating" else F.col(c) for c in cols],
-                         F.col("prediction").isNotNull().alias("_updated"))
+                         F.col("prediction").isNotNull().alias("_updated"),
+                         F.col("prediction").alias("_reply"))
 
 
 def write_back_predictions(buffer: DataFrame, replies: DataFrame,
@@ -52,7 +54,8 @@ def write_back_predictions(buffer: DataFrame, replies: DataFrame,
     """The whole buffer after storing one batch's predictions; other rows keep their value."""
     mine = F.coalesce(F.col("batch_id") == batch_id, F.lit(False))
     return (buffer.filter(~mine)
-            .unionByName(apply_predictions(buffer.filter(mine), replies, batch_id).drop("_updated")))
+            .unionByName(apply_predictions(buffer.filter(mine), replies, batch_id)
+                         .drop("_updated", "_reply")))
 
 
 def prediction_errors(scored: DataFrame, by: list[str] | None = None,
@@ -95,10 +98,16 @@ def score_batch(buffer: DataFrame, replies: DataFrame, batch_ids: list[str],
     prediction per (batch, user, movie) and joined on that key.  Stored
     predictions are ignored; only the replies count.
     """
-    preds = reply_predictions(replies, batch_ids).withColumnRenamed("prediction", "predicted_rating")
+    preds = reply_predictions(replies, batch_ids).withColumnRenamed("prediction", "_reply")
     rows = (buffer.filter(F.col("batch_id").isin(batch_ids)).select("batch_id", "userId", "movieId", "rating")
             .join(preds, ["batch_id", "userId", "movieId"], "left"))
-    errors = prediction_errors(rows, ["batch_id"])
+    return batch_metrics(rows, expected_mae, expected_rmse, tol)
+
+
+def batch_metrics(rows: DataFrame, expected_mae: float = EXPECTED_MAE,
+                  expected_rmse: float = EXPECTED_RMSE, tol: float = TOLERANCE) -> DataFrame:
+    """Per batch metrics of rows carrying the reply's prediction in ``_reply``."""
+    errors = prediction_errors(rows, ["batch_id"], predicted="_reply")
     degr = model_degradation(errors, expected_mae, expected_rmse, tol,
                              keep=["batch_id", "n_rows", "n_scored", "n_missing"])
     return degr.select("batch_id", "n_rows", "n_scored", "n_missing", "mae", "rmse",

@@ -151,11 +151,13 @@ def score_batches(store: Store, batch_ids: list[str], expected_mae: float = scor
     Degradation is only reported: it writes no alert and starts nothing.
     """
     buffer, replies = store.read("ratings_buffer"), store.read("score_replies")
-    metrics = store.stage(scoring.score_batch(buffer, replies, batch_ids, expected_mae, expected_rmse, tol))
+    # One join of the batches' rows with the reduced replies feeds both the
+    # metrics (replies only) and the rows written back.
     updated = store.stage(scoring.apply_predictions(
         buffer.filter(F.col("batch_id").isin(batch_ids)), replies, batch_ids))
+    metrics = store.stage(scoring.batch_metrics(updated, expected_mae, expected_rmse, tol))
     n_updated = updated.filter(F.col("_updated")).count()
-    rows = updated.drop("_updated")
+    rows = updated.drop("_updated", "_reply")
     if store.has("ratings_buffer"):
         store.replace_partitions("ratings_buffer", rows, staged=True)
     else:
