@@ -21,6 +21,25 @@ DEFAULT_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings sized for a run over ``input_bytes`` on ``total_cores`` executor cores.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each
+    (small enough to sort and aggregate in executor memory without heavy
+    spill), with at least three tasks per core; adaptive execution then
+    merges small shuffle partitions and splits skewed ones.  For 100 TB on
+    8,000 cores this gives about 400,000 initial shuffle partitions.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 4),
+    }
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "ratingwatch", extra: dict | None = None) -> SparkSession:
     """Create or get a session with the library's settings applied."""

@@ -325,3 +325,12 @@ def test_compare_distributions_drops_buffer_only_values(spark):
     out = {r.rating: (r.baseline_count, r.buffer_count, r.difference)
            for r in shares.compare_distributions(base, buf).collect()}
     assert out == {1.0: (2, 0, 2), 2.0: (1, 1, 0)}
+
+
+def test_scale_settings_grow_with_input():
+    from ratingwatch.session import scale_settings
+    small = scale_settings(10 << 20, 8)
+    big = scale_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
