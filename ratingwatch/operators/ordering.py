@@ -64,27 +64,37 @@ def with_positions(df: DataFrame, keys: list[str] | None = None, descending: boo
             .drop("_pid", "_local", "_offset"))
 
 
+# Day buckets for narrowing the newest rows: whole UTC days of the Unix
+# time, with everything before 1970 in one bucket and everything from 2100
+# on (corrupt, e.g. milliseconds) in another, so there are at most ~47,500.
+_DAY = 86400
+_LAST_DAY = 4102444800 // _DAY
+
+
+def _day_bucket() -> Column:
+    day = F.floor(F.col("timestamp") / F.lit(_DAY))
+    return F.greatest(F.least(day, F.lit(_LAST_DAY)), F.lit(-1))
+
+
 def most_recent_n(ratings: DataFrame, n: int = 1_000_000) -> DataFrame:
     """The n newest rows in time order (rows with a null timestamp left out).
 
-    The newest rows are first narrowed to those at or after an approximate
-    quantile of the timestamp; the exact ranking then runs on that slice
-    only.  If the slice is too small the whole input is ranked, so the
-    result is exact either way.
+    Rows are counted per day bucket (a bounded table); walking it from the
+    newest day gives the first day from which at least n rows remain, and
+    only rows from that day on are ranked exactly.
     """
     rows = ratings.filter(F.col("timestamp").isNotNull())
-    total = rows.count()
-    if total <= n:
+    per_day = (rows.groupBy(_day_bucket().alias("d")).agg(F.count(F.lit(1)).alias("c"))
+               .orderBy(F.col("d").desc()).collect())
+    if sum(r.c for r in per_day) <= n:
         return rows
-    candidates = rows
-    share = 2.0 * n / total
-    if share < 0.5:
-        error = min(0.001, share / 4)
-        cut = rows.approxQuantile("timestamp", [1.0 - share], error)
-        if cut:
-            narrowed = rows.filter(F.col("timestamp") >= int(cut[0]))
-            if narrowed.count() >= n:
-                candidates = narrowed
+    kept, cut = 0, None
+    for r in per_day:
+        kept += r.c
+        if kept >= n:
+            cut = r.d
+            break
+    candidates = rows.filter(_day_bucket() >= cut)
     ranked = with_positions(candidates, descending=True)
     return ranked.filter(F.col("position") < n).drop("position", "total")
 

@@ -334,3 +334,14 @@ def test_scale_settings_grow_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_most_recent_n_cuts_real_data_like_sql(spark, sf001):
+    import duck
+    raw = spark.read.parquet(f"{sf001}/raw_ratings.parquet")
+    got = ordering.most_recent_n(raw, 5000)
+    cols, rows = duck.run_sql(sf001, """
+        SELECT userId, movieId, rating, "timestamp" FROM raw_ratings WHERE "timestamp" IS NOT NULL
+        ORDER BY "timestamp" DESC NULLS LAST, userId DESC NULLS LAST, movieId DESC NULLS LAST,
+                 rating DESC NULLS LAST LIMIT 5000""")
+    assert duck.diff(got.columns, got.collect(), cols, rows) is None
