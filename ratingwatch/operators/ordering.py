@@ -76,25 +76,32 @@ def _day_bucket() -> Column:
     return F.greatest(F.least(day, F.lit(_LAST_DAY)), F.lit(-1))
 
 
-def most_recent_n(ratings: DataFrame, n: int = 1_000_000) -> DataFrame:
-    """The n newest rows in time order (rows with a null timestamp left out).
+def newest_candidates(rows: DataFrame, n: int) -> DataFrame:
+    """A subset of ``rows`` (non-null timestamps) that surely holds the n newest.
 
     Rows are counted per day bucket (a bounded table); walking it from the
-    newest day gives the first day from which at least n rows remain, and
-    only rows from that day on are ranked exactly.
+    newest day gives the first day from which at least n rows remain.
     """
-    rows = ratings.filter(F.col("timestamp").isNotNull())
     per_day = (rows.groupBy(_day_bucket().alias("d")).agg(F.count(F.lit(1)).alias("c"))
                .orderBy(F.col("d").desc()).collect())
-    if sum(r.c for r in per_day) <= n:
-        return rows
-    kept, cut = 0, None
+    kept = 0
     for r in per_day:
         kept += r.c
         if kept >= n:
-            cut = r.d
-            break
-    candidates = rows.filter(_day_bucket() >= cut)
+            return rows.filter(_day_bucket() >= r.d)
+    return rows
+
+
+def most_recent_n(ratings: DataFrame, n: int = 1_000_000) -> DataFrame:
+    """The n newest rows in time order (rows with a null timestamp left out).
+
+    Only the rows from the newest days that hold at least n rows are
+    ranked exactly; with fewer than n rows in all, every row is returned.
+    """
+    rows = ratings.filter(F.col("timestamp").isNotNull())
+    candidates = newest_candidates(rows, n)
+    if candidates is rows:
+        return rows
     ranked = with_positions(candidates, descending=True)
     return ranked.filter(F.col("position") < n).drop("position", "total")
 
@@ -112,10 +119,11 @@ def newest_split(ratings: DataFrame, n: int = 1_000_000, ratio: float = 0.7,
                  label: str = "data_split") -> DataFrame:
     """Keep the n newest rows and split them by time, in one ranking pass.
 
-    Positions are taken newest first; of the m kept rows, the one at
-    descending position d is at ascending position m - 1 - d.
+    Only the newest days that hold at least n rows are ranked.  Positions
+    are taken newest first; of the m kept rows, the one at descending
+    position d is at ascending position m - 1 - d.
     """
-    rows = ratings.filter(F.col("timestamp").isNotNull())
+    rows = newest_candidates(ratings.filter(F.col("timestamp").isNotNull()), n)
     ranked = with_positions(rows, descending=True)
     kept = F.least(F.col("total"), F.lit(n))
     ascending = kept - 1 - F.col("position")

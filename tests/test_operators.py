@@ -345,3 +345,16 @@ def test_most_recent_n_cuts_real_data_like_sql(spark, sf001):
         ORDER BY "timestamp" DESC NULLS LAST, userId DESC NULLS LAST, movieId DESC NULLS LAST,
                  rating DESC NULLS LAST LIMIT 5000""")
     assert duck.diff(got.columns, got.collect(), cols, rows) is None
+
+
+def test_newest_split_on_a_cut(spark):
+    # Made-up rows over 40 days with repeats; keep the newest 25 and split them 0.7.
+    rows = [(i % 9, i, 3.0, 86400 * (i // 3) + (i % 3)) for i in range(120)] + [(1, 1, 3.0, 86400 * 39)] * 4
+    df = spark.createDataFrame(rows, schemas.RAW_RATINGS)
+    out = ordering.newest_split(df, 25).collect()
+    newest = sorted(rows, key=lambda r: (r[3], r[0], r[1], r[2]))[-25:]
+    assert sorted(tuple(r)[:4] for r in out) == sorted(newest)
+    train = sorted((r for r in out if r.data_split == "train"), key=lambda r: (r.timestamp, r.userId, r.movieId))
+    assert len(train) == 17
+    assert max((r.timestamp, r.userId, r.movieId) for r in train) <= min(
+        (r.timestamp, r.userId, r.movieId) for r in out if r.data_split == "test")
