@@ -199,8 +199,10 @@ def export_training_sets(store: Store, out_dir: str) -> tuple[DataFrame, dict[st
     for name, df in sets.items():
         obs = Observation(name)
         path = f"{out_dir}/{name}.parquet"
-        # Observed after the sort, so the sort's sampling pass is not counted.
-        (df.orderBy("timestamp")
+        # Sorted by time, then user, movie and rating so that a hot second is
+        # still split across range partitions; observed after the sort, so
+        # the sort's sampling pass is not counted.
+        (df.orderBy(*[F.col(c).asc_nulls_first() for c in ordering.TIME_ORDER])
          .observe(obs, F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"),
                   F.max("timestamp").alias("hi"))
          .write.parquet(path))
