@@ -261,15 +261,23 @@ def promote_buffer(store: Store, as_of, clear_only: bool = False) -> DataFrame:
     overwrites that partition instead of appending a second copy.  Ratings
     are written before the buffer is cleared.
     """
+    tag = f"promoted-{_ts(as_of):%Y%m%d%H%M%S}"
+    n_rows = 0
     if not clear_only:
-        tag = f"promoted-{_ts(as_of):%Y%m%d%H%M%S}"
         rows = store.read("ratings_buffer").select(
             *RATING_COLS, F.lit("train").alias("data_split"), as_of_literal(as_of).alias("loaded_at"))
         if not store.has("ratings"):
             store.replace("ratings", store.read("ratings"))
-        if rows.take(1):
+        n_rows = rows.count()
+        if n_rows:
             store.replace_partitions("ratings", rows, load_tag=tag)
     store.clear("ratings_buffer")
+    # The promotion starts a new generation: drift baselines change and the
+    # buffer streams start over (see streaming.jobs.checkpoint_for).
+    done = store.read_or_empty("promotions").filter(F.col("load_tag") == tag)
+    if not done.take(1):
+        store.append("promotions", store.spark.createDataFrame(
+            [(tag, _ts(as_of), int(n_rows))], schemas.PROMOTIONS), staged=True)
     return store.read("ratings")
 
 

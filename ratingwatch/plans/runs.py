@@ -134,7 +134,7 @@ def stream_ingest(spark, data_dir):
     from ratingwatch.streaming import jobs as streams
     store = work_store(spark, data_dir, "stream_ingest")
     source = streams.file_glob(f"{data_dir}/incoming_ratings.parquet")
-    streams.stream_ingest(spark, source, store, f"{store.root}/_checkpoints/ingest")
+    streams.stream_ingest(spark, source, store, streams.checkpoint_for(store, f"{store.root}/_checkpoints", "ingest"))
     return streams.ingested_rows(store)
 
 
@@ -144,7 +144,7 @@ def stream_drift(spark, data_dir):
     store = work_store(spark, data_dir, "stream_drift")
     baseline = store.read("ratings").filter(F.col("data_split") == "train")
     source = streams.file_glob(f"{data_dir}/ratings_buffer.parquet")
-    streams.stream_drift(spark, source, baseline, store, f"{store.root}/_checkpoints/drift")
+    streams.stream_drift(spark, source, baseline, store, streams.checkpoint_for(store, f"{store.root}/_checkpoints", "drift"))
     return streams.last_checks(store)
 
 
@@ -154,5 +154,5 @@ def stream_score(spark, data_dir):
     store = work_store(spark, data_dir, "stream_score")
     source = streams.file_glob(f"{data_dir}/ratings_buffer.parquet")
     streams.stream_score(spark, source, store.read("score_replies"), store,
-                         f"{store.root}/_checkpoints/score", SCORED_BATCHES)
+                         streams.checkpoint_for(store, f"{store.root}/_checkpoints", "score"), SCORED_BATCHES)
     return streams.batch_metrics(store)

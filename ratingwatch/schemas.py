@@ -119,6 +119,12 @@ STREAM_FILES = T.StructType([
     T.StructField("ingested_at", T.TimestampNTZType()),
 ])
 
+PROMOTIONS = T.StructType([
+    T.StructField("load_tag", T.StringType()),
+    T.StructField("promoted_at", T.TimestampNTZType()),
+    T.StructField("n_rows", T.LongType()),
+])
+
 # Every table the store knows, by name.
 TABLES: dict[str, T.StructType] = {
     "raw_ratings": RAW_RATINGS,
@@ -138,6 +144,7 @@ TABLES: dict[str, T.StructType] = {
     "batch_metrics": BATCH_METRICS,
     "stream_checks": STREAM_CHECKS,
     "stream_files": STREAM_FILES,
+    "promotions": PROMOTIONS,
 }
 
 # The buffer and the four logs that init_tables creates when absent.

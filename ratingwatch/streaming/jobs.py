@@ -171,6 +171,18 @@ def batch_metrics(store: Store) -> DataFrame:
             .orderBy(batch_no("batch_id").asc_nulls_last(), "batch_id"))
 
 
+def checkpoint_for(store: Store, folder: str, name: str) -> str:
+    """Checkpoint location of a buffer stream for the store's current generation.
+
+    Every promotion of the buffer into the working set starts a generation;
+    a stream started after it gets a new checkpoint (and so rebuilds its
+    state from the emptied buffer against the new baseline), while the old
+    checkpoint stays where it was.
+    """
+    latest = store.read_or_empty("promotions").agg(F.max("load_tag").alias("t")).first()["t"]
+    return f"{folder.rstrip('/')}/{name}-{latest or 'initial'}"
+
+
 def file_glob(path: str) -> str:
     """A glob that matches exactly one delivered file, for a file stream over a single table file."""
     path = path.rstrip("/")

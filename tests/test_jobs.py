@@ -218,3 +218,13 @@ def test_stream_score_restart_writes_nothing_twice(spark, sf001):
     streams.stream_score(spark, source, store.read("score_replies"), store, checkpoint, ids)
     assert bag(streams.batch_metrics(store)) == once
     assert bag(store.read("ratings_buffer")) == buffer_once
+
+
+def test_promotion_starts_new_stream_generation(spark, sf0001):
+    store = fresh(spark, sf0001, "generation")
+    before = streams.checkpoint_for(store, f"{store.root}/ckpt", "drift")
+    jobs.promote_buffer(store, AS_OF)
+    after = streams.checkpoint_for(store, f"{store.root}/ckpt", "drift")
+    assert before.endswith("drift-initial") and after != before
+    jobs.promote_buffer(store, AS_OF)
+    assert store.read("promotions").count() == 1
