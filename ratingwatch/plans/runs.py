@@ -134,7 +134,8 @@ def stream_ingest(spark, data_dir):
     from ratingwatch.streaming import jobs as streams
     store = work_store(spark, data_dir, "stream_ingest")
     source = streams.file_glob(f"{data_dir}/incoming_ratings.parquet")
-    streams.stream_ingest(spark, source, store, streams.checkpoint_for(store, f"{store.root}/_checkpoints", "ingest"))
+    checkpoint = streams.checkpoint_for(store, f"{store.root}/_checkpoints", "ingest")
+    streams.stream_ingest(spark, source, store, checkpoint)
     return streams.ingested_rows(store)
 
 
@@ -144,7 +145,8 @@ def stream_drift(spark, data_dir):
     store = work_store(spark, data_dir, "stream_drift")
     baseline = store.read("ratings").filter(F.col("data_split") == "train")
     source = streams.file_glob(f"{data_dir}/ratings_buffer.parquet")
-    streams.stream_drift(spark, source, baseline, store, streams.checkpoint_for(store, f"{store.root}/_checkpoints", "drift"))
+    checkpoint = streams.checkpoint_for(store, f"{store.root}/_checkpoints", "drift")
+    streams.stream_drift(spark, source, baseline, store, checkpoint)
     return streams.last_checks(store)
 
 
