@@ -67,3 +67,12 @@ def test_spread_statistics_equal_single_task_form(spark, a, b):
             for u, v in zip(x, y):
                 assert (u is None and v is None) or abs(u - v) <= 1e-9 * max(1.0, abs(u))
     assert abs(drift.ks_two_sample(da, db, spread=True).first().ks_statistic - brute_ks(a, b)) < 1e-12
+
+
+def test_drift_does_not_depend_on_partitioning(spark, sf001):
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet").filter("data_split = 'train'")
+    buffer = spark.read.parquet(f"{sf001}/ratings_buffer.parquet")
+    one = drift.drift_report(ratings.coalesce(1), buffer.coalesce(1), keep_moments=True).first()
+    many = drift.drift_report(ratings.repartition(13), buffer.repartition(7), keep_moments=True).first()
+    for a, b in zip(one, many):
+        assert a == b or abs(a - b) <= 1e-12 * max(1.0, abs(a))
