@@ -228,3 +228,10 @@ def test_promotion_starts_new_stream_generation(spark, sf0001):
     assert before.endswith("drift-initial") and after != before
     jobs.promote_buffer(store, AS_OF)
     assert store.read("promotions").count() == 1
+
+
+def test_score_pairs_repeats_with_the_same_seed(spark, sf0001):
+    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    one = {(r.userId, r.movieId): r.predicted_rating for r in recommender.score_pairs(ratings, seed=3).collect()}
+    two = {(r.userId, r.movieId): r.predicted_rating for r in recommender.score_pairs(ratings, seed=3).collect()}
+    assert one == two
