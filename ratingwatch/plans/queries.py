@@ -18,11 +18,11 @@ from ratingwatch.operators import (decisions, drift, features, ingest, logs, ord
 from ratingwatch.session import apply_settings
 from ratingwatch.sources.store import Store
 
-# Reference time of the monitoring runs: the end of the week the drift
+# Fixed "now" of the monitoring runs: the end of the week the drift
 # checks are read back for.  Jobs take it as a parameter; these queries use
 # it so that their results repeat.
 AS_OF = _dt.datetime(2024, 7, 25, 0, 0, 0)
-# Reference time for questions about the load log (a week after the last load).
+# Fixed "now" for questions about the load log (a week after the last load).
 LOAD_AS_OF = _dt.datetime(2024, 6, 5, 0, 0, 0)
 
 MONITORED_TABLES = ["raw_ratings", "raw_movies", "ratings", "ratings_buffer", "incoming_ratings",
