@@ -358,3 +358,14 @@ def test_newest_split_on_a_cut(spark):
     assert len(train) == 17
     assert max((r.timestamp, r.userId, r.movieId) for r in train) <= min(
         (r.timestamp, r.userId, r.movieId) for r in out if r.data_split == "test")
+
+
+def test_recommend_may_keep_rated_movies(spark):
+    # Made-up ratings: user 1 rated everything, so only the keep-rated mode returns rows.
+    rows = [(u, m, float(1 + (u + m) % 5), 10 * u + m, "train", AS_OF) for u in range(1, 7) for m in range(1, 5)]
+    ratings = spark.createDataFrame(rows, schemas.RATINGS)
+    buffer = spark.createDataFrame([(1, 1, 4.0, 999, "batch_w1", AS_OF, None)], schemas.RATINGS_BUFFER)
+    movies = spark.createDataFrame([(m, f"t{m}", "Drama") for m in range(1, 5)], schemas.RAW_MOVIES)
+    assert recommender.recommend_top_k(ratings, buffer, movies, k=2).count() == 0
+    kept = recommender.recommend_top_k(ratings, buffer, movies, k=2, exclude_seen=False).collect()
+    assert [r.rank for r in kept] == [1, 2]
