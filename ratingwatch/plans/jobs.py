@@ -177,8 +177,11 @@ class MonitorResult:
 def monitor_drift(store: Store, as_of, min_count: int = drift.MIN_COUNT) -> MonitorResult:
     """Compare the buffer with the train baseline and append the three check rows."""
     train = store.read("ratings").filter(F.col("data_split") == "train")
-    report = store.stage(drift.drift_report(train, store.read("ratings_buffer"), min_count=min_count,
-                                            keep_moments=True))
+    # The report reads only ratings and buffer, which this job does not
+    # write; the alert rows read the log's largest id, so they are staged
+    # before the log changes.
+    report = drift.drift_report(train, store.read("ratings_buffer"), min_count=min_count,
+                                keep_moments=True)
     rows = store.stage(drift.drift_alert_rows(report, store.read_or_empty("drift_alerts"), as_of))
     if rows.take(1):
         store.append("drift_alerts", rows, staged=True)
