@@ -92,7 +92,11 @@ def ingest_rows(store: Store, rows: DataFrame, n: int, as_of) -> IngestResult:
     others = ~_is("batch_id", bid)
     if store.has("ratings_buffer") and accepted.take(1):
         store.replace_partitions("ratings_buffer", accepted, staged=True)
-    else:
+    elif not store.has("ratings_buffer") or \
+            store.read("ratings_buffer").filter(F.col("batch_id") == bid).take(1):
+        # Nothing accepted: the batch's old rows must still go, which a
+        # partition overwrite cannot do, so the table is rewritten without
+        # them.  When the batch has no stored rows there is nothing to write.
         store.replace("ratings_buffer", store.read_or_empty("ratings_buffer").filter(others)
                       .unionByName(accepted))
     stored = store.read("ratings_buffer").filter(F.col("batch_id") == bid)
