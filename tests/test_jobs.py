@@ -235,3 +235,13 @@ def test_score_pairs_repeats_with_the_same_seed(spark, sf0001):
     one = {(r.userId, r.movieId): r.predicted_rating for r in recommender.score_pairs(ratings, seed=3).collect()}
     two = {(r.userId, r.movieId): r.predicted_rating for r in recommender.score_pairs(ratings, seed=3).collect()}
     assert one == two
+
+
+def test_archive_cutoff_is_strict(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "wh"))
+    cutoff = AS_OF - dt.timedelta(days=30)
+    store.replace("drift_alerts", spark.createDataFrame(
+        [(1, cutoff - dt.timedelta(seconds=1), "rating_mean", 0.1, 0.1, False, "n"),
+         (2, cutoff, "rating_mean", 0.1, 0.1, False, "n")], schemas.DRIFT_ALERTS))
+    assert [r.id for r in jobs.archive_alerts(store, AS_OF, 30).collect()] == [1]
+    assert [r.id for r in store.read("drift_alerts").collect()] == [2]

@@ -369,3 +369,27 @@ def test_recommend_may_keep_rated_movies(spark):
     assert recommender.recommend_top_k(ratings, buffer, movies, k=2).count() == 0
     kept = recommender.recommend_top_k(ratings, buffer, movies, k=2, exclude_seen=False).collect()
     assert [r.rank for r in kept] == [1, 2]
+
+
+def test_lookback_windows_are_strict_at_the_start(spark):
+    on_edge = AS_OF - dt.timedelta(hours=168)
+    alerts = spark.createDataFrame([(1, on_edge, "rating_mean", 0.2, 0.1, True, "n"),
+                                    (2, on_edge + dt.timedelta(seconds=1), "rating_mean", 0.2, 0.1, True, "n"),
+                                    (3, AS_OF, "rating_std", 0.01, 0.15, False, "n"),
+                                    (4, AS_OF + dt.timedelta(seconds=1), "rating_std", 0.01, 0.15, False, "n")],
+                                   schemas.DRIFT_ALERTS)
+    assert [r.id for r in logs.recent_alerts(alerts, AS_OF).collect()] == [3, 2]
+    assert [r.id for r in logs.recent_alerts(alerts, AS_OF, triggered_only=True).collect()] == [2]
+    log = spark.createDataFrame([(1, "batch_w1", AS_OF - dt.timedelta(days=7), 5, "completed", None),
+                                 (2, "batch_w2", AS_OF - dt.timedelta(days=6), 5, "failed", None)],
+                                schemas.INGESTION_METADATA)
+    assert [r.batch_id for r in logs.recent_ingestions(log, AS_OF).collect()] == ["batch_w2"]
+
+
+def test_split_time_ranges_with_an_empty_split(spark):
+    ratings = spark.createDataFrame([(1, 1, 3.0, 100, "train", AS_OF), (1, 2, 3.0, 200, None, AS_OF)],
+                                    schemas.RATINGS)
+    rows = {r.data_split: r for r in quality.split_time_ranges(ratings).collect()}
+    assert rows["test"].n_rows == 0 and rows["test"].earliest is None
+    assert rows["train"].latest == dt.datetime(1970, 1, 1, 0, 1, 40)
+    assert not rows["train"].train_before_test and not rows["test"].train_before_test
