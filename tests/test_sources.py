@@ -61,3 +61,15 @@ def test_dashboard_sets_equal_their_queries(spark, sf001):
     assert len(by_set["rating_counts_by_source"]) == expected
     decisions = spark.read.parquet(f"{sf001}/retraining_decisions.parquet")
     assert [d["id"] for d in by_set["latest_decisions"]] == [r.id for r in logs.recent_decisions(decisions, 5).collect()]
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys):
+    from ratingwatch.__main__ import available, main
+    names = available()
+    assert {"drift_report", "monitor_drift", "stream_score", "incoming_preview"} <= set(names)
+    assert "tables" not in names and "work_store" not in names
+    assert main(["--list"]) == 0
+    assert "drift_report" in capsys.readouterr().out
+    out = new_work_dir(spark, "cli")
+    assert main(["split_counts", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
