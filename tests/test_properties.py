@@ -76,3 +76,19 @@ def test_drift_does_not_depend_on_partitioning(spark, sf001):
     many = drift.drift_report(ratings.repartition(13), buffer.repartition(7), keep_moments=True).first()
     for a, b in zip(one, many):
         assert a == b or abs(a - b) <= 1e-12 * max(1.0, abs(a))
+
+
+@settings(max_examples=5, deadline=None)
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 3),
+                               st.one_of(st.none(), st.sampled_from([0.0, 0.5, 2.7, 5.0, 5.5, float("nan")])),
+                               st.one_of(st.none(), st.sampled_from([-5, 0, 10, 4102444799, 4102444800]))),
+                     max_size=40))
+def test_cleaning_is_idempotent_with_unique_keys(spark, rows):
+    from ratingwatch.operators import quality
+    df = spark.createDataFrame(rows, schemas.RAW_RATINGS)
+    once = quality.clean_ratings(df)
+    keys = [(r.userId, r.movieId, r.timestamp) for r in once.collect()]
+    assert len(keys) == len(set(keys))
+    twice = quality.clean_ratings(once.select(*schemas.RAW_RATINGS.fieldNames()))
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert all(0.5 <= r.rating <= 5.0 and 0 <= r.timestamp < 4102444800 for r in once.collect())
