@@ -44,3 +44,12 @@ def test_buffer_batch_reads_prune_partitions(spark, sf0001):
     batch = store.read("ratings_buffer").filter("batch_id = 'batch_w4'")
     plan = plan_of(batch)
     assert "PartitionFilters: [isnotnull(batch_id" in plan and "batch_w4" in plan
+
+
+def test_ratings_meet_the_catalogue_already_aggregated(spark, sf001):
+    for fn in (queries.popular_movies, queries.drift_by_genre):
+        plan = plan_of(fn(spark, sf001))
+        lines = plan.splitlines()
+        join_at = min(i for i, line in enumerate(lines) if "Join" in line)
+        below = "\n".join(lines[join_at:])
+        assert "HashAggregate(keys=[movieId" in below, fn.__name__
