@@ -210,7 +210,8 @@ def encode(text: Column, ranks: bytes) -> Column:
             parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(ids)))
         return pa.concat_arrays(parts)
 
-    return run(text)
+    # So marked, it isn't run again for every use of the ids.
+    return run.asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
