@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from ratingwatch.llm import (
     byte_bpe, line_quality, line_windows, one_bit_search, secret_scan, shards, shingle_join, source_mix, token_files, warc)
+from ratingwatch.llm.work import bound_batches
 from ratingwatch.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ratingwatch.session import new_work_dir
 
@@ -16,3 +16,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     folder = new_work_dir(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python steps take texts in batches of about 8 MB, as 10,000 long texts may not fit a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
