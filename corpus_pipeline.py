@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from ratingwatch.llm import byte_bpe, line_quality, line_windows, shingle_join, source_mix
 from ratingwatch.llm.queries import n_words, rank_file
-from ratingwatch.llm.work import stored
+from ratingwatch.llm.work import bound_batches, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that pass the quality rules; the line model is fitted on the folder's labels."""
+    bound_batches(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = line_quality.fit_line_model(docs, labels, "doc_id", "text", "quality")
     return docs.where(line_quality.judge(F.col("text"), model)["kept"])
@@ -30,6 +31,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
+    bound_batches(spark)
     linked = shingle_join.link_documents(docs, "doc_id", "text", words=5, percent=80)
     first = linked.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
@@ -49,6 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document."""
+    bound_batches(spark)
     return docs.select("doc_id", "source", byte_bpe.encode(F.col("text"), rank_file()).alias("tokens"))
 
 
