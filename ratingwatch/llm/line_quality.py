@@ -132,8 +132,9 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, key: str, text: str, qual
             rows.append(row if len(row) <= lines else [])
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
+    # Marked nondeterministic, the features are taken after the join, of the drawn documents alone.
     rows = (docs.select(key, text).join(F.broadcast(drawn), key)
-            .select("_good", F.xxhash64(key).alias("_order"), features(F.col(text)).alias("_lines"))
+            .select("_good", F.xxhash64(key).alias("_order"), features.asNondeterministic()(F.col(text)).alias("_lines"))
             .where(F.size("_lines") > 0).orderBy("_order").limit(sample).collect())
     known = [(np.array(r["_lines"]), bool(r["_good"])) for r in rows]
     if len({good for _, good in known}) < 2:
