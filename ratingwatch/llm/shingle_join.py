@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from ratingwatch.llm.components import connected_components
 from ratingwatch.llm.work import stored
 
-# Prefix lists with more documents than LONG join documents only where shorter ones can't; a searched block holds sets of
-# about BLOCK shingles in all.
-LONG, BLOCK = 100, 1 << 20
+# A searched block holds sets of about BLOCK shingles in all.
+BLOCK = 1 << 20
 SKETCH = "hash long, mark long, key long, n long"
 
 
@@ -89,8 +88,7 @@ def _sets(words: int):
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *found])))
             same = np.array([_mark(f) for f in found], np.int64) == batch["mark"].to_numpy()
-            yield pa.RecordBatch.from_arrays([batch["group"], batch["blocks"], batch["mark"], lists],
-                                             names=["group", "blocks", "mark", "set"]).filter(pa.array(same))
+            yield pa.RecordBatch.from_arrays([batch["mark"], lists], names=["mark", "set"]).filter(pa.array(same))
 
     return run
 
@@ -151,28 +149,31 @@ def link_documents(docs: DataFrame, key: str, text: str, words: int = 5, percent
     alike = Window.partitionBy("hash", F.isnull("n"))
     counted = stored(
         rows.mapInArrow(_sketches(words, percent), SKETCH)
-        .withColumns({"many": F.count("*").over(alike), "shared": F.min("mark").over(alike) != F.max("mark").over(alike)})
-        .where("n is not null or shared").select("hash", "mark", "key", "n", "many"), "sketches")
+        .withColumn("shared", F.min("mark").over(alike) != F.max("mark").over(alike))
+        .where("n is not null or shared").select("hash", "mark", "key", "n"), "sketches")
     members = counted.where("n is not null").select("key", "n", "mark")
 
-    # Sets that share enough of their prefix to have a partner; heavy ones might share long lists alone.
-    lists = counted.where("n is null").groupBy("hash", "mark").agg(F.max("many").alias("many"))
-    least = F.lit(1) + F.expr(f"ceil({percent} * n / 100) div 10")
-    able = (lists.groupBy("mark").agg(F.count("*").alias("shared"), F.count_if(F.col("many") > LONG).alias("long"))
+    # Sets that share enough of their prefix to have a partner.
+    able = (counted.where("n is null").groupBy("mark").agg(F.count_distinct("hash").alias("shared"))
             .join(members.where("key is not null").groupBy("mark").agg(F.min("key").alias("key"), F.max("n").alias("n")), "mark")
-            .where(F.col("shared") >= least).select("mark", "key", "n", (F.col("long") >= least).alias("heavy")))
-    able = stored(able, "able")
-    lists = lists.join(able.select("mark", "heavy"), "mark").where((F.col("many") <= LONG) | F.col("heavy"))
-    leads = lists.groupBy("hash").agg(F.min("mark").alias("lead"))
-    groups = connected_components(lists.join(leads, "hash").select(F.col("mark").alias("a"), F.col("lead").alias("b")))
-    placed = groups.join(able, groups["id"] == able["mark"]).select(F.col("root").alias("group"), "mark", "key", "n")
-    blocks = placed.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+            .where(f"shared >= 1 + ceil({percent} * n / 100) div 10").select("key", "mark"))
+    sets = stored(rows.join(able, "key").select("text", "mark").mapInArrow(_sets(words), "mark long, set array<long>"), "sets")
+
+    # Among these, a partner shares one of the rarest shingles: all but the needed overlap, and one.
+    each = sets.select("mark", F.explode("set").alias("hash"))
+    common = each.groupBy("hash").agg(F.count("*").alias("many")).where("many > 1")
+    needed = F.ceil(percent * F.col("n") / 100)
+    rare = (each.join(common, "hash").groupBy("mark").agg(F.sort_array(F.collect_list(F.struct("many", "hash"))).alias("found"))
+            .join(sets.select("mark", F.size("set").alias("n")), "mark").where(F.size("found") >= needed)
+            .select("mark", F.explode(F.slice("found", F.lit(1), (F.size("found") - needed + 1).cast("int"))["hash"]).alias("hash")))
+    rare = stored(rare, "rare")
+    leads = rare.groupBy("hash").agg(F.min("mark").alias("lead"))
+    groups = connected_components(rare.join(leads, "hash").select(F.col("mark").alias("a"), F.col("lead").alias("b")))
+    placed = sets.join(groups, sets["mark"] == groups["id"]).select(F.col("root").alias("group"), "mark", "set")
+    blocks = placed.groupBy("group").agg(F.ceil(F.sum(F.size("set")) / BLOCK).alias("blocks"))
 
     # Each pair of a group's blocks is searched by one task.
-    chosen = placed.join(blocks, "group").select("key", "group", "blocks", "mark")
-    sets = rows.join(chosen, "key").select("text", "group", "blocks", "mark").mapInArrow(
-        _sets(words), "group long, blocks long, mark long, set array<long>")
-    pairs = (sets.withColumn("own", F.pmod(F.xxhash64("mark"), "blocks"))
+    pairs = (placed.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("mark"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .where("blocks = 1 or own != other")
              .select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "mark", "set"))

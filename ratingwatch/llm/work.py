@@ -14,7 +14,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     led to the rows, and evaluates them once however often they are used.
     """
     folder = new_work_dir(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
