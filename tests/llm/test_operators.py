@@ -1,0 +1,186 @@
+"""The corpus operators against brute-force versions, on rows made up here."""
+
+import base64
+import hashlib
+import itertools
+import math
+import random
+import re
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+import tiktoken
+from pyspark.sql import functions as F
+
+from ratingwatch.llm import (
+    byte_bpe, line_quality, line_windows, one_bit_search, secret_scan, shards, shingle_join, source_mix, token_files, warc)
+from ratingwatch.llm.queries import n_words, rank_file
+from ratingwatch.session import new_work_dir
+
+DOC = "doc_id long, text string, lang string, source string, size long, shard string"
+
+
+def make_docs(spark, texts, ids=None):
+    """Documents with columns whose names clash with those that the operators add."""
+    ids = range(len(texts)) if ids is None else ids
+    return spark.createDataFrame([(i, t, None, f"s{(i or 0) % 3}", -1, "old") for i, t in zip(ids, texts)], DOC)
+
+
+def words(n, seed):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(n))
+
+
+def test_bpe_matches_the_reference_encoder(spark):
+    ranks = rank_file()
+    table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines())}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    known = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+    draw = random.Random(1)
+    texts = [None, "", "It's 12 o'clock,\n\n  isn't it?", "a" * 5000, "<|endoftext|>", "é½ \x1c\x85 你好 😀",
+             *("".join(draw.choices("abest 1'\n!é", k=400)) for _ in range(60)), "".join(draw.choices("etaoin", k=3000))]
+    rows = make_docs(spark, texts).select("doc_id", "text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    for row in rows.withColumn("back", byte_bpe.decode(F.col("ids"), ranks)).collect():
+        assert row["ids"] == known.encode_ordinary(row["text"] or "")
+        assert bytes(row["back"]) == (row["text"] or "").encode()
+
+
+def test_secret_forms_match_plain_search(spark):
+    # Invented credentials.
+    texts = [None, "", "password = hunter22 and token:abc", "secret=token:abcdefgh é API_KEY='x/y+z==1' AKIA" + "Q7" * 9,
+             "id " + "0a1b" * 8 + " AKIAAB", "passwd: " + "Zx9" * 9, "key 9f8E7d6C5b4A3z2Y1x0WvUtSrQpO", "plain words " * 50]
+    rules = [("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 6),
+             ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile(r"[0-9a-f]+"), 0, 24)]
+    rows = make_docs(spark, texts).select("text", secret_scan.find_secrets(F.col("text")).alias("found")).collect()
+    for row in rows:
+        expected = sorted((m.start(), rank, kind, m.end()) for rank, (kind, pattern, group, least) in enumerate(rules)
+                          for m in pattern.finditer(row["text"] or "") if len(m[group]) >= least)
+        assert [tuple(s) for s in row["found"] if not s["kind"].startswith("random")] == expected
+    assert any(s["kind"] == "random_base64" for s in rows[6]["found"])
+
+
+def test_window_entropy_matches_counting(spark):
+    texts = ["ab" * 20, "abcdefghijklmnopqrstuvwx" * 2, "a" * 30, "x1y2z3" * 5 + "aaaa"]
+    for text, got in make_docs(spark, texts).select("text", secret_scan.window_entropy(F.col("text"), 24)).collect():
+        best = max(-sum(c / 24 * math.log2(c / 24) for c in Counter(text[i:i + 24]).values()) for i in range(len(text) - 23))
+        assert got == pytest.approx(best)
+
+
+def test_archives_return_every_page(spark):
+    pages = [(1, "http://a/1", "same"), (5, "http://a/%20 x\r\n", "same"), (3, None, "same"), (4, "u", None), (2, "u", ""), (None, "u", "alone é"),
+             (7, "u", "x\r\n\r\ny" * 20000)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    folder = new_work_dir(spark, "test")
+    index = warc.write_archives(frame, folder, "page_id", "url", "html")
+    got = {r["record_id"]: r for r in warc.read_records(index, folder).collect()}
+    assert len(got) == len(pages)
+    for page, url, html in pages:
+        payload = (html or "").encode()
+        row = got[page]
+        assert (row["url"], row["payload_bytes"], row["payload_digest"]) == (
+            url, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
+        assert row["refers_to"] == {1: 5, 3: 5, 2: 4}.get(page)
+        assert row["payload"] is None if row["refers_to"] else bytes(row["payload"]) == payload
+    assert warc.write_archives(frame.limit(0), new_work_dir(spark, "test"), "page_id", "url", "html").count() == 0
+
+
+def test_line_model_tells_held_out_documents(spark):
+    good = ["\n".join(f"{words(12, i * 9 + k).capitalize()}." for k in range(6)) for i in range(60)]
+    poor = ["\n".join(" | ".join(words(12, -i * 9 - k - 1).upper().split()) for k in range(6)) for i in range(60)]
+    docs = make_docs(spark, good + poor)
+    labels = docs.where("doc_id % 2 = 0").select("doc_id", (F.col("doc_id") < 60).cast("int").alias("quality"))
+    model = line_quality.fit_line_model(docs, labels, "doc_id", "text", "quality")
+    rows = docs.where("doc_id % 2 = 1").select("doc_id", line_quality.judge(F.col("text"), model)["kept"].alias("kept")).collect()
+    assert all(r["kept"] == (r["doc_id"] < 60) for r in rows)
+    assert line_quality.fit_line_model(docs, labels.limit(0), "doc_id", "text", "quality") == line_quality.KEEP_ALL
+
+
+def test_line_figures(spark):
+    text = "a b c\n\na b c\n# d e"
+    texts = [text, None, "", words(60, 1), "a b c " * 30]
+    rows = [r["m"] for r in make_docs(spark, texts).orderBy("doc_id").select(line_quality.judge(F.col("text"), line_quality.KEEP_ALL).alias("m")).collect()]
+    assert tuple(rows[0])[:5] == (8, 10, 1, 1, 6)
+    assert [r["kept"] for r in rows] == [False, False, False, True, False]
+
+
+def test_neighbours_match_full_search(spark):
+    draw = np.random.default_rng(0)
+    data = draw.standard_normal((400, 24)).tolist() + [[1.0] * 24] * 30
+    rows = list(enumerate(data)) + [(1000, None), (1050, [0.0] * 24), (1100, [float("nan")] * 24), (1150, [1.0, 2.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in one_bit_search.nearest(frame, "vec_id", "embedding", F.col("vec_id") % 50 == 0, 5, block=128).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    unit = np.array(data) / np.linalg.norm(data, axis=1)[:, None]
+    hits = 0
+    for q in range(0, 430, 50):
+        score = np.round(unit @ unit[q], 12)
+        expected = [i for i in np.lexsort((np.arange(len(unit)), -score)) if i != q][:5]
+        hits += len(set(expected) & set(got.pop(q)))
+    assert hits >= 0.9 * 45 and not got
+
+
+def test_shards_keep_rows_but_for_the_new_one(spark):
+    docs = make_docs(spark, ["x"] * 500, [None, 7, 7, *range(497)])
+    rows = shards.assign_shards(docs, "doc_id", 7).collect()
+    by = defaultdict(list)
+    for r in rows:
+        by[r["shard"]].append(r["slot"])
+        assert r["grown_shard"] in (r["shard"], 7)
+    assert all(sorted(s) == list(range(len(s))) for s in by.values()) and len(rows) == 500
+    assert shards.assign_shards(docs.limit(0), "doc_id", 7).count() == 0
+
+
+def test_permutation_and_token_files(spark):
+    for n in (1, 2, 5, 1000):
+        assert sorted(token_files.permute(np.arange(n), n, 3)) == list(range(n))
+    ranks, folder = rank_file(), new_work_dir(spark, "test")
+    texts = [words(200, i) for i in range(20)] + [None, ""]
+    cut = token_files.sequences(make_docs(spark, texts).coalesce(1), F.col("text"), ranks, length=64, end=50256)
+    files = sorted((r["first_slot"], r["file"], r["n_sequences"]) for r in token_files.write_token_files(cut, folder, 3, 16).collect())
+    total = sum(n for *_, n in files)
+    got = np.concatenate([token_files.read_slots(folder, [f[:2] for f in files], s, 1, 64, 16) for s in range(total)])
+    in_order = got[token_files.permute(np.arange(total), total, 3)].ravel()
+    expected = list(itertools.chain.from_iterable([*byte_bpe.vocabulary(ranks).encode([t])[0], 50256] for t in texts if t))
+    assert in_order[:len(expected)].tolist() == expected and set(in_order[len(expected):].tolist()) <= {50256}
+
+
+def test_linked_documents_match_pairwise_comparison(spark):
+    draw, texts = random.Random(5), [None, "", "one", "ONE", "two words", "  \n"]
+    for base in range(12):
+        text = words(draw.choice([8, 40, 120]), base).split()
+        for _ in range(draw.randint(1, 8)):
+            copy = list(text)
+            for _ in range(draw.randint(0, 3)):
+                copy[draw.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy))
+    sets = []
+    for t in texts:
+        w = re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split()
+        sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    root = list(range(len(sets)))
+    for _ in sets:
+        for i, j in itertools.combinations(range(len(sets)), 2):
+            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                root[i] = root[j] = min(root[i], root[j])
+    rows = shingle_join.link_documents(make_docs(spark, texts), "doc_id", "text").collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def test_repeated_passages_go_but_first_ones_stay(spark):
+    texts = ["a\nb\nc\nd", "x\n b \nc\n\nd\ny", "a\nb", None, "", "p\np\np\np\np", "a\nb\nc\nd"]
+    rows = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_windows.remove_repeats(make_docs(spark, texts), "doc_id", "text").collect()}
+    assert rows == {0: (texts[0], 0), 1: ("x\ny", 4), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: ("p", 4), 6: ("", 4)}
+
+
+def test_mix_meets_its_targets(spark):
+    docs = make_docs(spark, [words(random.Random(i).randint(0, 300), i) or None for i in range(300)])
+    rows = source_mix.mix_sources(docs, "doc_id", "source", n_words(F.col("text")), (5, 2, 1), 1.5).collect()
+    taken = defaultdict(int)
+    for r in rows:
+        taken[r["target"]] += r["taken"]
+        assert r["taken"] <= 2 * r["size"]
+    assert len(rows) == 300 and all(abs(t - target) <= 1 for target, t in taken.items())
+    assert sum(taken) == pytest.approx(1.5 * sum(r["size"] for r in rows))
+    assert source_mix.mix_sources(docs.limit(0), "doc_id", "source", F.lit(1), (1,), 1.5).count() == 0
