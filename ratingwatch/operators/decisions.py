@@ -11,7 +11,7 @@ LOOKBACK_HOURS = 168
 MIN_ALERTS = 1
 MIN_ROWS = 50_000
 
-RETRAIN_NEEDED = "\U0001F6A8 RETRAINING NEEDED"
+RETRAIN_NEEDED = "🚨 RETRAINING NEEDED"
 NO_ACTION_REQUIRED = "✅ NO ACTION REQUIRED"
 
 

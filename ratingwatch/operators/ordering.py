@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingwatch.functions import batch_id_of
+from ratingwatch.session import new_work_dir
 
 # Time order of rating rows: timestamp, then user, movie and rating; nulls
 # sort first and NaN after every number, as Spark orders doubles.
@@ -52,6 +53,10 @@ def with_positions(df: DataFrame, keys: list[str] | None = None, descending: boo
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(pid.cast("long"), 33))
               .drop("_tie"))
+    # Both uses below must see the same partitions, so the ranged rows are written once.
+    path = new_work_dir(df.sparkSession, "ordered")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

@@ -250,7 +250,7 @@ def decide_and_retrain(store: Store, as_of, work_dir: str, hours: float = decisi
             promotion.write.parquet(f"{work_dir}/promotion.parquet")
         except Exception as exc:
             success = False
-            failure = str(exc)[:500]
+            failure = str(exc)
             store.spark.createDataFrame([(failure,)], "error string").write.parquet(
                 f"{work_dir}/failure.parquet")
     row = store.stage(decisions.decision_row(decision, alerts, store.read_or_empty("retraining_decisions"),

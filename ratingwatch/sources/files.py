@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +21,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -44,10 +41,9 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file://", "").replace("file:", ""))
+    """Whether Spark finds the path, on whatever file system it lies."""
     try:
-        spark.read.text(path).limit(0).collect()
+        spark.read.text(path)
         return True
     except AnalysisException:
         return False
@@ -65,7 +61,9 @@ def read_raw_csv(spark: SparkSession, directory: str, table: str, schema=None) -
         if table in REQUIRED_RAW:
             raise FileNotFoundError(f"required raw file {path} is missing")
         return None
-    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+    # Only text columns can hold line breaks; ratings are split among many tasks.
+    reader = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+              .option("multiLine", str(table in ("movies", "tags", "genome-tags")).lower()))
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -107,6 +107,23 @@ class Store:
 
     # ---- writes -------------------------------------------------------
 
+    def _prepare(self, name: str, keep: Column | None = None) -> None:
+        """Bring a stored table under ``root`` and into its partitioned layout before part of it is written.
+
+        Spark ignores files outside the partition folders once there are
+        some, so a table delivered as one file or a plain folder is rewritten
+        first, once.  ``keep`` selects the old rows to carry over.
+        """
+        parts = STORAGE_PARTITIONS.get(name)
+        if self.has(name):
+            files = self.spark.read.parquet(self.location(name)).inputFiles()
+            if not parts or all(f"/{parts[0]}=" in file for file in files):
+                return
+        elif not self.exists(name):
+            return
+        old = self.read(name)
+        self.replace(name, old if keep is None else old.filter(keep))
+
     def _staged(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as Parquet to a fresh folder under the shared checkpoint root
         and read it back: the result no longer depends on the tables it came from."""
@@ -142,8 +159,7 @@ class Store:
         ``staged`` says that ``df`` is already materialised and independent of
         the table, so it is written without another checkpoint.
         """
-        if not self.has(name) and self.exists(name):
-            self.replace(name, self.read(name))
+        self._prepare(name)
         rows = self._with_storage_columns(name, df, load_tag)
         if not staged:
             rows = self._staged(rows)
@@ -156,11 +172,7 @@ class Store:
         ``keep`` selects the old rows that survive when the table still has
         to be copied from ``base`` (it must drop the replaced partitions).
         """
-        if not self.has(name) and self.exists(name):
-            old = self.read(name)
-            if keep is not None:
-                old = old.filter(keep)
-            self.replace(name, old)
+        self._prepare(name, keep)
         rows = self._with_storage_columns(name, df, load_tag)
         if not staged:
             rows = self._staged(rows)
