@@ -89,6 +89,11 @@ def ingest_rows(store: Store, rows: DataFrame, n: int, as_of) -> IngestResult:
     if n_rejected:
         store.replace_partitions("quarantine", rejected,
                                  keep=~_is("file_name", f"{bid}.parquet"), staged=True)
+    else:
+        # A corrected file leaves none of its earlier rejected rows behind.
+        kept = store.read_or_empty("quarantine")
+        if kept.filter(_is("file_name", f"{bid}.parquet")).take(1):
+            store.replace("quarantine", kept.filter(~_is("file_name", f"{bid}.parquet")))
     others = ~_is("batch_id", bid)
     if store.has("ratings_buffer") and accepted.take(1):
         store.replace_partitions("ratings_buffer", accepted, staged=True)
@@ -285,6 +290,9 @@ def promote_buffer(store: Store, as_of, clear_only: bool = False) -> DataFrame:
     if not done.take(1):
         store.append("promotions", store.spark.createDataFrame(
             [(tag, _ts(as_of), int(n_rows))], schemas.PROMOTIONS), staged=True)
+        # The new streams count their triggers from 0 again.
+        if store.has("stream_checks"):
+            store.clear("stream_checks")
     return store.read("ratings")
 
 

@@ -116,7 +116,7 @@ class Store:
         """
         parts = STORAGE_PARTITIONS.get(name)
         if self.has(name):
-            files = self.spark.read.parquet(self.location(name)).inputFiles()
+            files = self.spark.read.schema(schemas.schema_of(name)).parquet(self.location(name)).inputFiles()
             if not parts or all(f"/{parts[0]}=" in file for file in files):
                 return
         elif not self.exists(name):

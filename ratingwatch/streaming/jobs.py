@@ -53,11 +53,13 @@ def stream_ingest(spark: SparkSession, source: str, store: Store, checkpoint: st
     it, else from the file's path.  Files of one trigger are loaded in
     batch-number order.
     """
-    src = (spark.readStream.schema(schemas.INCOMING_RATINGS).option("maxFilesPerTrigger", 1)
-           .parquet(source))
     from_path = F.regexp_extract(F.col("_metadata.file_path"), r"(batch_w[0-9]+\.parquet)", 1)
-    rows = src.select(*[c for c in schemas.INCOMING_RATINGS.fieldNames() if c != "file_name"],
-                      F.coalesce(F.col("file_name"), from_path).alias("file_name"))
+
+    def named(src: DataFrame) -> DataFrame:
+        return src.select(*[c for c in schemas.INCOMING_RATINGS.fieldNames() if c != "file_name"],
+                          F.coalesce(F.col("file_name"), from_path).alias("file_name"))
+
+    rows = named(spark.readStream.schema(schemas.INCOMING_RATINGS).option("maxFilesPerTrigger", 1).parquet(source))
 
     def each(batch: DataFrame, epoch: int) -> None:
         as_of = clock()
@@ -70,7 +72,9 @@ def stream_ingest(spark: SparkSession, source: str, store: Store, checkpoint: st
             if not m:
                 continue
             n = int(m.group(1))
-            jobs.ingest_rows(store, staged.filter(F.col("file_name") == name), n, as_of)
+            # A delivery may have several part files, of which a trigger sees one: load all that has arrived of it.
+            whole = named(spark.read.schema(schemas.INCOMING_RATINGS).parquet(source))
+            jobs.ingest_rows(store, whole.filter(F.col("file_name") == name), n, as_of)
             done.append((name, f"batch_w{n}", int(epoch), as_of))
         if done:
             store.replace_partitions("stream_files", spark.createDataFrame(done, schemas.STREAM_FILES))
@@ -97,7 +101,8 @@ def stream_drift(spark: SparkSession, source: str, baseline: DataFrame, store: S
 
     def each(current: DataFrame, epoch: int) -> None:
         as_of = clock()
-        cur = current.select(F.col("value").alias("_v"), "nc")
+        # Read in any case: Spark rejects a trigger whose state was never computed.
+        cur = store.stage(current.select(F.col("value").alias("_v"), "nc"))
         hist = (base_hist.join(cur, base_hist["value"].eqNullSafe(cur["_v"]), "full")
                 .select(F.coalesce("value", "_v").alias("value"),
                         F.coalesce("nb", F.lit(0)).cast("long").alias("nb"),

@@ -25,8 +25,10 @@ def test_no_python_in_the_hot_queries(spark, sf001):
 
 
 def test_positions_do_not_window_raw_rows_in_one_partition(spark, sf001):
-    plan = plan_of(queries.temporal_split(spark, sf001))
-    assert "rangepartitioning" in plan
+    df = queries.temporal_split(spark, sf001)
+    plan = plan_of(df)
+    # The rows were ranged over several partitions, each written as a file.
+    assert len([file for file in df.inputFiles() if "/ordered-" in file]) > 1
     # The only unpartitioned windows run over the per-partition counts.
     raw_window = [line for line in plan.splitlines() if "Window" in line and "timestamp" in line]
     assert raw_window == []
