@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,8 +37,9 @@ def attach_predictions(buffer: DataFrame, replies: DataFrame, batch_id: str = "b
 def apply_predictions(batch_rows: DataFrame, replies: DataFrame, batch_ids: str | list[str]) -> DataFrame:
     """Buffer rows of the batches with predicted_rating replaced where a prediction exists.
 
-    Adds ``_updated`` (true where a prediction was applied) and ``_reply``
-    (the reply's prediction alone, null without one) for measuring.
+    Adds ``_updated`` (true where a prediction was applied), ``_changed``
+    (true where it differs from the stored one) and ``_reply`` (the reply's
+    prediction alone, null without one) for measuring.
     """
     preds = reply_predictions(replies, batch_ids)
     cols = batch_rows.columns
@@ -46,18 +47,10 @@ def apply_predictions(batch_rows: DataFrame, replies: DataFrame, batch_ids: str
     return joined.select(*[F.coalesce(F.col("prediction"), F.col("predicted_rating")).alias(c)
                            if c == "predicted_rating" else F.col(c) for c in cols],
                          F.col("prediction").isNotNull().alias("_updated"),
+                         (F.col("prediction").isNotNull() & ~F.col("prediction").eqNullSafe(F.col("predicted_rating"))).alias("_changed"),
                          F.col("prediction").alias("_reply"))
 
 
-def write_back_predictions(buffer: DataFrame, replies: DataFrame,
-                           batch_id: str = "batch_w6") -> DataFrame:
-    """The whole buffer after storing one batch's predictions; other rows keep their value."""
-    mine = F.coalesce(F.col("batch_id") == batch_id, F.lit(False))
-    return (buffer.filter(~mine)
-            .unionByName(apply_predictions(buffer.filter(mine), replies, batch_id)
-                         .drop("_updated", "_reply")))
-
-
 def prediction_errors(scored: DataFrame, by: list[str] | None = None,
                       predicted: str = "predicted_rating", actual: str = "rating") -> DataFrame:
     """Rows, scored rows, missing, MAE and RMSE (null when nothing is scored)."""
@@ -115,58 +108,31 @@ def batch_metrics(rows: DataFrame, expected_mae: float = EXPECTED_MAE,
 
 
 def score_with(pairs: DataFrame, fn: Callable[[pd.DataFrame], pd.Series | list],
-               user_col: str = "userId", movie_col: str = "movieId") -> DataFrame:
+               user_col: str = "userId", movie_col: str = "movieId", features: Sequence[str] = ()) -> DataFrame:
     """Run a caller's batch scorer over (user_id, movie_id) pairs, one call per Arrow batch.
 
-    ``fn`` receives a pandas DataFrame with columns user_id and movie_id and
-    returns one rating per row.  A batch whose call fails, or returns the
+    ``fn`` receives a pandas DataFrame with columns user_id, movie_id and
+    those named in ``features``, and returns one rating per row.  A batch whose call fails, or returns the
     wrong number of ratings, yields null ratings for its rows.
     """
     def run(batches):
         for pdf in batches:
-            req = pd.DataFrame({"user_id": pdf["user_id"].to_numpy(),
-                                "movie_id": pdf["movie_id"].to_numpy()})
+            req = pdf[["user_id", "movie_id"]].copy()
             try:
-                out = pd.Series(fn(req), dtype="float64").reset_index(drop=True)
+                out = pd.Series(fn(pdf), dtype="float64").reset_index(drop=True)
                 if len(out) != len(req):
                     raise ValueError("scorer returned a different number of ratings")
             except Exception:
                 out = pd.Series([None] * len(req), dtype="float64")
             yield req.assign(rating=out.to_numpy())
 
-    return (pairs.select(F.col(user_col).alias("user_id"), F.col(movie_col).alias("movie_id"))
+    return (pairs.select(F.col(user_col).alias("user_id"), F.col(movie_col).alias("movie_id"), *features)
             .mapInPandas(run, "user_id long, movie_id long, rating double"))
 
 
-# Largest catalogue the movie-mean scorer will ship to every task.
-MAX_SCORER_MOVIES = 5_000_000
-
-
-def movie_mean_scorer(train: DataFrame) -> Callable[[pd.DataFrame], pd.Series]:
-    """A batch scorer: the movie's mean train rating, or the overall mean for unknown movies.
-
-    The per-movie table is bounded by the catalogue; its size is checked and
-    it is shipped once per executor as a broadcast variable (sorted ids and
-    means, looked up with a binary search).
-    """
-    import numpy as np
-
+def with_movie_mean(pairs: DataFrame, train: DataFrame) -> DataFrame:
+    """Add ``movie_mean``: the movie's mean train rating, or the overall mean for movies without one."""
     valid = train.filter(is_valid("rating"))
-    n_movies = valid.select("movieId").distinct().count()
-    if n_movies > MAX_SCORER_MOVIES:
-        raise ValueError(f"{n_movies} movies exceed the scorer's limit of {MAX_SCORER_MOVIES}")
-    means = (valid.groupBy("movieId").agg(F.avg("rating").alias("m")).orderBy("movieId").toPandas())
-    overall = valid.agg(F.avg("rating")).first()[0]
-    table = train.sparkSession.sparkContext.broadcast(
-        (means["movieId"].to_numpy(dtype="int64"), means["m"].to_numpy(dtype="float64"),
-         float(overall) if overall is not None else float("nan")))
-
-    def score(pairs: pd.DataFrame) -> pd.Series:
-        ids, values, fallback = table.value
-        movie = pairs["movie_id"].to_numpy(dtype="int64")
-        if len(ids) == 0:
-            return pd.Series(np.full(len(movie), fallback), dtype="float64")
-        at = np.minimum(np.searchsorted(ids, movie), len(ids) - 1)
-        return pd.Series(np.where(ids[at] == movie, values[at], fallback), dtype="float64")
-
-    return score
+    means = valid.groupBy("movieId").agg(F.avg("rating").alias("_mean"))
+    return (pairs.join(means, "movieId", "left").crossJoin(valid.agg(F.avg("rating").alias("_overall")))
+            .withColumn("movie_mean", F.coalesce("_mean", "_overall")).drop("_mean", "_overall"))

@@ -11,17 +11,21 @@ is keyed by alert id.
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ratingwatch import schemas
 from ratingwatch.functions import as_of_literal
 from ratingwatch.operators import decisions, drift, ingest, logs, ordering, profiles, recommender, scoring
 from ratingwatch.schemas import RATING_COLS
+from ratingwatch.session import new_work_dir
 from ratingwatch.sources.files import write_csv
-from ratingwatch.sources.store import Store
+from ratingwatch.sources.store import Store, conform
 
 
 def _ts(as_of) -> _dt.datetime:
@@ -48,8 +52,8 @@ def initial_load(store: Store, raw_ratings: DataFrame, raw_movies: DataFrame, as
                  n: int = 1_000_000, ratio: float = 0.7) -> DataFrame:
     """Keep the newest n ratings, split them by time, and (re)build the working tables."""
     split = ordering.newest_split(raw_ratings, n, ratio).withColumn("loaded_at", as_of_literal(as_of))
-    store.replace("ratings", split)
-    store.replace("movies", raw_movies)
+    store.replace("ratings", split, staged=True)
+    store.replace("movies", raw_movies, staged=True)
     store.clear("ratings_buffer")
     for name in schemas.LOG_TABLES:
         if name != "ratings_buffer" and not store.exists(name):
@@ -114,6 +118,22 @@ def ingest_rows(store: Store, rows: DataFrame, n: int, as_of) -> IngestResult:
     return IngestResult(bid, stored, n_rejected, verify)
 
 
+def ingest_file(store: Store, path: str, as_of) -> IngestResult:
+    """Load a data set named ``batch_w{n}.parquet``, a file or a folder; an absent one raises FileNotFoundError."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    number = re.fullmatch(r"batch_w(\d+)\.parquet", name)
+    if not number:
+        raise ValueError(f"{name} is not named batch_w{{n}}.parquet")
+    try:
+        rows = store.spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            raise FileNotFoundError(path) from exc
+        raise
+    ingest.check_batch_types(rows.schema)
+    return ingest_rows(store, conform(rows, schemas.BATCH_FILE).withColumn("file_name", F.lit(name)), int(number[1]), as_of)
+
+
 def ingest_next_batch(store: Store, as_of, last: int = 8) -> tuple[int | None, DataFrame]:
     """Ingest the lowest missing weekly batch if its file has arrived; else write nothing."""
     nxt = ingest.next_batch(store.read_or_empty("ratings_buffer"), last).first()
@@ -165,8 +185,11 @@ def score_batches(store: Store, batch_ids: list[str], expected_mae: float = scor
     updated = store.stage(scoring.apply_predictions(
         buffer.filter(F.col("batch_id").isin(batch_ids)), replies, batch_ids))
     metrics = store.stage(scoring.batch_metrics(updated, expected_mae, expected_rmse, tol))
-    n_updated = updated.filter(F.col("_updated")).count()
-    rows = updated.drop("_updated", "_reply")
+    n_updated, n_changed = updated.agg(F.count_if("_updated"), F.count_if("_changed")).first()
+    rows = updated.drop("_updated", "_changed", "_reply")
+    if not n_changed:
+        # Unchanged rows stay as they are, so a stream over the buffer sees no new files.
+        return ScoreResult(metrics, n_updated)
     if store.has("ratings_buffer"):
         store.replace_partitions("ratings_buffer", rows, staged=True)
     else:
@@ -238,32 +261,44 @@ def evaluate_and_log(store: Store, model_version: str, as_of) -> DataFrame:
 def decide_and_retrain(store: Store, as_of, work_dir: str, hours: float = decisions.LOOKBACK_HOURS,
                        min_alerts: int = decisions.MIN_ALERTS, min_rows: int = decisions.MIN_ROWS,
                        model_version: str | None = None) -> DataFrame:
-    """Decide; when the criteria hold export, retrain, log metrics and promotion; log the decision."""
-    alerts = store.read_or_empty("drift_alerts")
-    decision = store.stage(decisions.retraining_decision(
-        alerts, store.read("ratings_buffer"), as_of, hours, min_alerts, min_rows))
-    retrain = bool(decision.first()["retrain"])
-    success = True
-    if retrain:
-        version = model_version or f"v{_ts(as_of):%Y%m%d%H%M%S}"
-        try:
-            export_training_sets(store, f"{work_dir}/training_sets")
-            recommender.train_recommender(store.read("ratings"), store.read("ratings_buffer"),
-                                          path=f"{work_dir}/model")
-            evaluate_and_log(store, version, as_of)
-            promotion = recommender.promote_if_better(store.read("model_metrics"))
-            promotion.write.parquet(f"{work_dir}/promotion.parquet")
-        except Exception as exc:
-            success = False
-            failure = str(exc)
-            store.spark.createDataFrame([(failure,)], "error string").write.parquet(
-                f"{work_dir}/failure.parquet")
-    row = store.stage(decisions.decision_row(decision, alerts, store.read_or_empty("retraining_decisions"),
-                                             as_of, success, hours))
-    store.append("retraining_decisions", row, staged=True)
+    """Decide; when the criteria hold export, retrain, log metrics and promotion; log the decision.
+
+    Each attempt writes its sets and model to a new folder below ``work_dir``.
+    The decision for an ``as_of`` is kept there too: a rerun with the same
+    folder returns it, and logs it only if the log lacks it.
+    """
+    decided = Store(store.spark, f"{work_dir}/decided-{_ts(as_of):%Y%m%d%H%M%S%f}")
+    if not decided.has("retraining_decisions"):
+        alerts = store.read_or_empty("drift_alerts")
+        decision = store.stage(decisions.retraining_decision(
+            alerts, store.read("ratings_buffer"), as_of, hours, min_alerts, min_rows))
+        success = True
+        if decision.first()["retrain"]:
+            success = _retrain(store, as_of, f"{work_dir}/run-{uuid.uuid4().hex[:8]}",
+                               model_version or f"v{_ts(as_of):%Y%m%d%H%M%S}")
+        decided.replace("retraining_decisions", decisions.decision_row(
+            decision, alerts, store.read_or_empty("retraining_decisions"), as_of, success, hours))
+    row = decided.read("retraining_decisions")
+    missing = row.join(store.read_or_empty("retraining_decisions").select("id", "decision_date"), ["id", "decision_date"], "left_anti")
+    if missing.take(1):
+        store.append("retraining_decisions", row, staged=True)
     return row
 
 
+def _retrain(store: Store, as_of, run_dir: str, version: str) -> bool:
+    """Export, fit, evaluate and promote below ``run_dir``; true once the model is fitted and its metrics are logged."""
+    logged = False
+    try:
+        export_training_sets(store, f"{run_dir}/training_sets")
+        recommender.train_recommender(store.read("ratings"), store.read("ratings_buffer"), path=f"{run_dir}/model")
+        evaluate_and_log(store, version, as_of)
+        logged = True
+        recommender.promote_if_better(store.read("model_metrics")).write.parquet(f"{run_dir}/promotion.parquet")
+    except Exception as exc:
+        store.spark.createDataFrame([(str(exc),)], "error string").write.parquet(f"{run_dir}/failure.parquet")
+    return logged
+
+
 # ---- retention ----------------------------------------------------------
 
 def promote_buffer(store: Store, as_of, clear_only: bool = False) -> DataFrame:
@@ -322,8 +357,13 @@ def export_alerts_csv(store: Store, out_dir: str, as_of, features: list[str] | N
 
 
 def write_slices(ratings: DataFrame, out_dir: str, k: int = 5, keep: list[int] | None = None) -> DataFrame:
-    """Cut the test split into k weekly slices and write one data set per batch id."""
-    sliced = ordering.slice_batches(ratings.filter(F.col("data_split") == "test"), k, keep)
-    sliced.write.partitionBy("batch_id").parquet(out_dir)
-    back = ratings.sparkSession.read.schema(schemas.BATCH_FILE).parquet(out_dir)
-    return back.select(*RATING_COLS, "batch_id", "ingested_at")
+    """Cut the test split into k weekly slices and write each as ``batch_w{i}.parquet``, ready for ``ingest_file``."""
+    spark = ratings.sparkSession
+    # Ranked and written once, by slice; a data set then copies its own slice alone.
+    staged = new_work_dir(spark, "slices")
+    ordering.slice_batches(ratings.filter(F.col("data_split") == "test"), k, keep).write.partitionBy("batch_id").parquet(staged)
+    sliced = conform(spark.read.schema(schemas.BATCH_FILE).parquet(staged), schemas.BATCH_FILE)
+    names = [ingest.batch_name(i) for i in sorted(set(range(1, k + 1) if keep is None else keep))]
+    for name in names:
+        sliced.filter(F.col("batch_id") == name).write.parquet(f"{out_dir}/{name}.parquet")
+    return spark.read.schema(schemas.BATCH_FILE).parquet(*[f"{out_dir}/{name}.parquet" for name in names])

@@ -375,11 +375,10 @@ def model_degradation(spark, data_dir):
 
 
 def score_with(spark, data_dir):
-    """Score the buffer's distinct pairs with a movie-mean scorer fitted on the train split."""
+    """Score the buffer's distinct pairs with the mean train rating of their movies."""
     t = tables(spark, data_dir)
-    scorer = scoring.movie_mean_scorer(_train(t))
     pairs = t.read("ratings_buffer").select("userId", "movieId").distinct()
-    return scoring.score_with(pairs, scorer)
+    return scoring.score_with(scoring.with_movie_mean(pairs, _train(t)), lambda rows: rows["movie_mean"], features=["movie_mean"])
 
 
 # ---- features and the recommender ---------------------------------------

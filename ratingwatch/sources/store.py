@@ -147,10 +147,12 @@ class Store:
             writer = writer.partitionBy(*parts)
         return writer
 
-    def replace(self, name: str, df: DataFrame, load_tag: str | None = None) -> None:
-        """Replace the whole table with ``df`` (staged first, as it may read the table)."""
-        staged = self._staged(self._with_storage_columns(name, df, load_tag))
-        self._writer(name, staged, "overwrite", dynamic=False).parquet(self.location(name))
+    def replace(self, name: str, df: DataFrame, load_tag: str | None = None, staged: bool = False) -> None:
+        """Replace the whole table with ``df``, staged first unless ``staged`` says that it doesn't read the table."""
+        rows = self._with_storage_columns(name, df, load_tag)
+        if not staged:
+            rows = self._staged(rows)
+        self._writer(name, rows, "overwrite", dynamic=False).parquet(self.location(name))
 
     def append(self, name: str, df: DataFrame, load_tag: str | None = None,
                staged: bool = False) -> None:

@@ -9,8 +9,8 @@ micro-batch rewrites the same partitions instead of adding rows:
 * drift keeps the running histogram as streaming state (one row per rating
   value, no watermark, so no late row is dropped) and records each
   trigger's check rows under its epoch before appending them to the log;
-* scoring keeps running error sums per batch as streaming state, so a batch
-  split across triggers is measured over all its rows.
+* scoring measures every batch that got rows over all its rows, so neither
+  the trigger boundaries nor a replay matter.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingwatch import schemas
-from ratingwatch.functions import batch_no, is_valid
+from ratingwatch.functions import batch_no
 from ratingwatch.operators import drift, scoring
 from ratingwatch.plans import jobs
 from ratingwatch.sources.store import Store
@@ -141,33 +141,26 @@ def stream_score(spark: SparkSession, source: str, replies: DataFrame, store: St
                  batch_ids: list[str], expected_mae: float = scoring.EXPECTED_MAE,
                  expected_rmse: float = scoring.EXPECTED_RMSE, tol: float = scoring.TOLERANCE,
                  available_now: bool = True):
-    """Score arriving buffer rows of the given batches; keep per-batch metrics; store predictions."""
-    preds = store.stage(scoring.reply_predictions(replies, batch_ids)
-                        .withColumnRenamed("prediction", "predicted"))
+    """Score the given batches as their rows arrive; keep per-batch metrics; store predictions.
+
+    A trigger only tells which batches got rows: each is measured over all its
+    rows in ``source``.  Over the store's own buffer, the files that a
+    write-back adds are therefore not counted again, and as they change
+    nothing, the stream comes to rest.
+    """
     src = (spark.readStream.schema(schemas.RATINGS_BUFFER).parquet(source)
-           .filter(F.col("batch_id").isin(batch_ids)))
-    scored = src.select("batch_id", "userId", "movieId", "rating").join(
-        preds, ["batch_id", "userId", "movieId"], "left")
-    ok = is_valid("predicted") & is_valid("rating")
-    e = F.when(ok, F.col("predicted") - F.col("rating"))
-    sums = scored.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(ok).alias("n_scored"),
-        F.sum(F.abs(e)).alias("s_abs"), F.sum(e * e).alias("s_sq"))
-
-    def each(update: DataFrame, epoch: int) -> None:
-        errors = update.select(
-            "batch_id", "n_rows", "n_scored", (F.col("n_rows") - F.col("n_scored")).alias("n_missing"),
-            F.when(F.col("n_scored") > 0, F.col("s_abs") / F.col("n_scored")).alias("mae"),
-            F.when(F.col("n_scored") > 0, F.sqrt(F.col("s_sq") / F.col("n_scored"))).alias("rmse"))
-        metrics = store.stage(scoring.model_degradation(
-            errors, expected_mae, expected_rmse, tol, keep=["batch_id", "n_rows", "n_scored", "n_missing"]))
-        ids = [r[0] for r in metrics.select("batch_id").collect()]
+           .filter(F.col("batch_id").isin(batch_ids)).select("batch_id"))
+
+    def each(arrived: DataFrame, epoch: int) -> None:
+        ids = [r[0] for r in arrived.distinct().collect()]
         if not ids:
             return
+        rows = spark.read.schema(schemas.RATINGS_BUFFER).parquet(source)
+        metrics = store.stage(scoring.score_batch(rows, replies, ids, expected_mae, expected_rmse, tol))
         store.replace_partitions("batch_metrics", metrics, staged=True)
         jobs.score_batches(store, ids, expected_mae, expected_rmse, tol)
 
-    return _run(sums.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
+    return _run(src.writeStream.foreachBatch(each), checkpoint, available_now)
 
 
 def batch_metrics(store: Store) -> DataFrame:

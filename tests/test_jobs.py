@@ -109,10 +109,22 @@ def test_export_alerts_csv_file(spark, sf0001):
 def test_slices_written_per_batch(spark, sf0001):
     store = fresh(spark, sf0001)
     out = jobs.write_slices(store.read("ratings"), f"{store.root}/slices", k=5)
-    dirs = sorted(os.path.basename(p) for p in glob.glob(f"{store.root}/slices/batch_id=*"))
-    assert dirs == [f"batch_id=batch_w{i}" for i in range(1, 6)]
     sizes = {r.batch_id: r["count"] for r in out.groupBy("batch_id").count().collect()}
-    assert len(set(sizes.values())) == 1
+    assert sorted(sizes) == [f"batch_w{i}" for i in range(1, 6)] and len(set(sizes.values())) == 1
+    loaded = jobs.ingest_file(store, f"{store.root}/slices/batch_w2.parquet", AS_OF)
+    kept = schemas.RATING_COLS
+    assert bag(loaded.rows.select(*kept)) == bag(out.filter("batch_id = 'batch_w2'").select(*kept)) and loaded.quarantined == 0
+    with pytest.raises(FileNotFoundError):
+        jobs.ingest_file(store, f"{store.root}/slices/batch_w6.parquet", AS_OF)
+
+
+def test_a_repeated_decision_is_logged_once(spark, sf0001):
+    store = fresh(spark, sf0001)
+    before = {name: store.read(name).count() for name in ("retraining_decisions", "model_metrics")}
+    first = jobs.decide_and_retrain(store, AS_OF, f"{store.root}/work", hours=1e5, min_rows=1).collect()
+    assert [r.decision for r in first] == ["trigger_actual"]
+    assert jobs.decide_and_retrain(store, AS_OF, f"{store.root}/work", hours=1e5, min_rows=1).collect() == first
+    assert {name: store.read(name).count() - n for name, n in before.items()} == {"retraining_decisions": 1, "model_metrics": 1}
 
 
 def test_export_training_sets_counts(spark, sf0001):

@@ -43,3 +43,19 @@ def test_corrected_file_clears_its_quarantine(spark, sf0001):
     assert jobs.ingest_rows(store, rows.withColumn("batch_id", F.lit("batch_w9")), 10, as_of).quarantined > 0
     jobs.ingest_rows(store, rows.withColumn("batch_id", F.lit(None).cast("string")), 10, as_of)
     assert store.read("quarantine").count() == 0
+
+
+def test_scoring_stream_over_its_own_buffer_counts_each_row_once(spark, sf001):
+    store = Store(spark, new_work_dir(spark, "own_buffer"), base=sf001)
+    store.replace("ratings_buffer", store.read("ratings_buffer"))
+    expected = store.read("ratings_buffer").filter("batch_id = 'batch_w6'").count()
+
+    def files():
+        return sorted(store.read("ratings_buffer").inputFiles())
+
+    seen = [files()]
+    for _ in range(3):
+        streams.stream_score(spark, store.location("ratings_buffer"), store.read("score_replies"), store, f"{store.root}/_ckpt", ["batch_w6"])
+        assert [r.n_rows for r in streams.batch_metrics(store).collect()] == [expected]
+        seen.append(files())
+    assert seen[0] != seen[1] == seen[2] == seen[3]

@@ -26,6 +26,18 @@ def test_large_ids_are_fitted_scored_and_recommended(spark):
     assert [(r["userId"], r["rank"], r["movieId"] >= 2 * BIG) for r in top.collect()] == [(BIG, 1, True), (BIG, 2, True)]
 
 
+def test_equal_scores_go_to_the_lower_movie(spark, monkeypatch):
+    # Made-up ratings: 40 movies that two users rated alike; a third user knows one of them, a fourth none that count.
+    rows = [(u, m, 3.0 + u, 1, "train") for u in (0, 1) for m in range(1, 41)] + [(2, 3, 4.0, 1, "train")]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long, data_split string")
+    buffer = spark.createDataFrame([(2, 2, None), (3, 1, None)], "userId long, movieId long, rating double")
+    movies = ratings.select("movieId").distinct()
+    for block in (recommender.BLOCK, 16):
+        monkeypatch.setattr(recommender, "BLOCK", block)
+        top = recommender.recommend_top_k(ratings.where("movieId != 3"), buffer, movies, k=5, rank=2).collect()
+        assert [(r["userId"], r["movieId"]) for r in top] == [(u, m) for u, ms in ((2, (1, 4, 5, 6, 7)), (3, (2, 4, 5, 6, 7))) for m in ms]
+
+
 def test_split_counts_are_exact_with_extra_columns(spark):
     rows = spark.range(200_000).select(
         (F.col("id") % 997).alias("userId"), (F.col("id") % 89).alias("movieId"), (F.col("id") % 10 / 2.0).alias("rating"),
