@@ -169,15 +169,20 @@ def genre_counts(movies: DataFrame, k: int = 10) -> DataFrame:
 
 def dataset_overview(raw: DataFrame) -> DataFrame:
     """Size, distinct users, movies and pairs, sparsity, mean and valid time range."""
-    both = F.col("userId").isNotNull() & F.col("movieId").isNotNull()
-    ts = F.when(is_valid_ts("timestamp"), F.col("timestamp"))
-    agg = raw.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("userId").alias("n_users"),
-        F.count_distinct("movieId").alias("n_movies"),
-        F.count_distinct(F.when(both, F.struct("userId", "movieId"))).alias("n_pairs"),
-        F.avg(clean_value("rating")).alias("mean_rating"),
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    rating, ts = clean_value("rating"), F.when(is_valid_ts("timestamp"), F.col("timestamp"))
+    # Grouped by pair, then by user: no row is copied, as counting several columns' distinct values at once would.
+    pairs = raw.groupBy("userId", "movieId").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(rating).alias("sum"), F.count(rating).alias("rated"),
+        F.min(ts).alias("first"), F.max(ts).alias("last"))
+    users = pairs.groupBy("userId").agg(
+        F.sum("n").alias("n"), F.sum("sum").alias("sum"), F.sum("rated").alias("rated"),
+        F.count("movieId").alias("pairs"), F.min("first").alias("first"), F.max("last").alias("last"))
+    agg = users.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"), F.count("userId").alias("n_users"),
+        F.coalesce(F.sum(F.when(F.col("userId").isNotNull(), F.col("pairs"))), F.lit(0)).alias("n_pairs"),
+        F.try_divide(F.sum("sum"), F.sum("rated")).alias("mean_rating"),
+        F.min("first").alias("_first"), F.max("last").alias("_last"))
+    agg = agg.crossJoin(raw.select("movieId").distinct().agg(F.count("movieId").alias("n_movies")))
     cells = F.col("n_users").cast("double") * F.col("n_movies").cast("double")
     return agg.select(
         "n_ratings", "n_users", "n_movies", "n_pairs",

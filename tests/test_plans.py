@@ -55,3 +55,7 @@ def test_ratings_meet_the_catalogue_already_aggregated(spark, sf001):
         join_at = min(i for i, line in enumerate(lines) if "Join" in line)
         below = "\n".join(lines[join_at:])
         assert "HashAggregate(keys=[movieId" in below, fn.__name__
+
+
+def test_overview_copies_no_rows(spark, sf0001):
+    assert "Expand" not in plan_of(queries.dataset_overview(spark, sf0001))
