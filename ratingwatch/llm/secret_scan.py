@@ -50,6 +50,8 @@ ALLOWED = (
     r"(?i)example|sample|placeholder|changeme|dummy|0123456789|abcdefgh",
     r"^/?([a-z]+[/_-])+[a-z0-9]+$",
 )
+# Matches that are placed together.
+CHUNK = 500
 SPAN = "array<struct<start:int,end:int,found:string>>"
 
 
@@ -66,8 +68,21 @@ def _matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"))
         return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPAN})").alias("spans"))
-    spans = F.aggregate(pairs, begin, add, lambda done: done["spans"])
+    none = F.expr(f"cast(array() as {SPAN})")
+
+    def add_chunk(so_far: Column, chunk: Column) -> Column:
+        begin = F.struct(so_far["at"].alias("at"), none.alias("spans"))
+        end = F.aggregate(chunk, so_far["at"], lambda at, pair: at + pair["gap"] + F.length(pair["found"]))
+        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.aggregate(chunk, begin, add, lambda done: done["spans"])).alias("spans"))
+
+    # In chunks, as appending to one long array would copy it for every match.
+    def place(pairs: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(pairs) + 1, F.lit(CHUNK)), lambda at: at <= F.size(pairs))
+        chunks = F.transform(starts, lambda at: F.slice(pairs, at, F.lit(CHUNK)))
+        return F.aggregate(chunks, F.struct(F.lit(0).alias("at"), none.alias("spans")), add_chunk, lambda done: done["spans"])
+
+    # As a lambda's argument the pairs are found once, not once a chunk.
+    spans = F.transform(F.array(pairs), place)[0]
     return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(F.expr(f"cast(array() as {SPAN})"))
 
 

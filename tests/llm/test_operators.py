@@ -49,7 +49,8 @@ def test_bpe_matches_the_reference_encoder(spark):
 def test_secret_forms_match_plain_search(spark):
     # Invented credentials.
     texts = [None, "", "password = hunter22 and token:abc", "secret=token:abcdefgh é API_KEY='x/y+z==1' AKIA" + "Q7" * 9,
-             "id " + "0a1b" * 8 + " AKIAAB", "passwd: " + "Zx9" * 9, "key 9f8E7d6C5b4A3z2Y1x0WvUtSrQpO", "plain words " * 50]
+             "id " + "0a1b" * 8 + " AKIAAB", "passwd: " + "Zx9" * 9, "key 9f8E7d6C5b4A3z2Y1x0WvUtSrQpO", "plain words " * 50,
+             *("é ".join(hashlib.md5(bytes([i % 256, i // 256])).hexdigest() for i in range(n)) for n in (500, 1001))]
     rules = [("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 6),
              ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile(r"[0-9a-f]+"), 0, 24)]
     rows = make_docs(spark, texts).select("text", secret_scan.find_secrets(F.col("text")).alias("found")).collect()
