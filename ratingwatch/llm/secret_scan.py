@@ -44,11 +44,12 @@ RANDOM_CLASSES = (
     RandomClass("random_base64", r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Z0-9+/_=-]*[a-z])"
                 r"[A-Za-z0-9+/_=-]{24,}", 24, 3.9),
 )
-# Harmless strings: UUIDs, placeholders, alphabets and paths of plain words.
+# Harmless strings: UUIDs, placeholders, alphabets and paths of plain words, capitals only in front, digits only in the last one.
+# No group repeats without a bound, as the engine would recurse once a repeat and overflow its stack on long texts.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|sample|placeholder|changeme|dummy|0123456789|abcdefgh",
-    r"^/?([a-z]+[/_-])+[a-z0-9]+$",
+    r"^(?!.*(?:[/_-]{2}|[A-Za-z0-9][A-Z]))/?[A-Za-z][A-Za-z/_-]*[/_-][A-Za-z0-9]+$",
 )
 # Matches that are placed together.
 CHUNK = 500
