@@ -23,7 +23,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 3) -> Dat
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{key}`").alias("key"),
                        F.col(f"`{text}`").alias("text")).withColumn("mark", F.xxhash64("text"))
-    lines = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), F.trim(F.regexp_replace(line, r"\s+$|^\s+", "")).alias("line")))
+    lines = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(" \t\x0b\f\r")).alias("line")))
     told = rows.select("key", "mark", F.filter(lines, lambda x: x["line"] != "").alias("lines")).where(F.size("lines") >= window)
     starts = F.sequence(F.lit(1), F.size("lines") - (window - 1))
 
