@@ -50,6 +50,7 @@ def test_secret_forms_match_plain_search(spark):
     # Invented credentials.
     texts = [None, "", "password = hunter22 and token:abc", "secret=token:abcdefgh é API_KEY='x/y+z==1' AKIA" + "Q7" * 9,
              "id " + "0a1b" * 8 + " AKIAAB", "passwd: " + "Zx9" * 9, "key 9f8E7d6C5b4A3z2Y1x0WvUtSrQpO", "plain words " * 50,
+             "a/" * 20000 + "A1",
              *("é ".join(hashlib.md5(bytes([i % 256, i // 256])).hexdigest() for i in range(n)) for n in (500, 1001))]
     rules = [("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 6),
              ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile(r"[0-9a-f]+"), 0, 24)]
@@ -59,6 +60,8 @@ def test_secret_forms_match_plain_search(spark):
                           for m in pattern.finditer(row["text"] or "") if len(m[group]) >= least)
         assert [tuple(s) for s in row["found"] if not s["kind"].startswith("random")] == expected
     assert any(s["kind"] == "random_base64" for s in rows[6]["found"])
+    paths = make_docs(spark, ["/Users/Home/Documents/letters/draft2", "Src/main-page/Some_Module/part7"])
+    assert not any(r["found"] for r in paths.select(secret_scan.find_secrets(F.col("text")).alias("found")).collect())
 
 
 def test_window_entropy_matches_counting(spark):
@@ -170,9 +173,9 @@ def test_linked_documents_match_pairwise_comparison(spark):
 
 
 def test_repeated_passages_go_but_first_ones_stay(spark):
-    texts = ["a\nb\nc\nd", "x\n b \nc\n\nd\ny", "a\nb", None, "", "p\np\np\np\np", "a\nb\nc\nd"]
+    texts = ["a\nb\nc\nd", "x\n b \nc\n\nd\ny", "a\nb", None, "", "p\np\np\np\np", "a\nb\nc\nd", f"x{' ' * 100_000}y\nz\nz"]
     rows = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_windows.remove_repeats(make_docs(spark, texts), "doc_id", "text").collect()}
-    assert rows == {0: (texts[0], 0), 1: ("x\ny", 4), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: ("p", 4), 6: ("", 4)}
+    assert rows == {0: (texts[0], 0), 1: ("x\ny", 4), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: ("p", 4), 6: ("", 4), 7: (texts[7], 0)}
 
 
 def test_mix_meets_its_targets(spark):
