@@ -13,7 +13,6 @@ group, e.g. per batch or per genre.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +51,10 @@ def value_histogram(baseline: DataFrame, current: DataFrame, col: str = "rating"
         F.count_if(~F.col("_b")).alias("nc"))
 
 
+# Without a row on either side their sums are null.
+COUNTS = ["rows_b", "rows_c", "n_b", "n_c"]
+
+
 def histogram_statistics(hist: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per group: row counts, valid counts, means, sample deviations and KS distance.
 
@@ -88,7 +91,7 @@ def histogram_statistics(hist: DataFrame, by: list[str] | None = None) -> DataFr
         F.sum(F.when(valid, F.col("nc") * F.pow(F.col("value") - F.col("_mean_c"), 2))).alias("_ss_c"))
     both = (F.col("n_b") > 0) & (F.col("n_c") > 0)
     return out.select(
-        *by, "rows_b", "rows_c", "n_b", "n_c", "mean_b", "mean_c",
+        *by, *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS], "mean_b", "mean_c",
         F.when(F.col("n_b") >= 2, F.sqrt(F.col("_ss_b") / (F.col("n_b") - 1))).alias("std_b"),
         F.when(F.col("n_c") >= 2, F.sqrt(F.col("_ss_c") / (F.col("n_c") - 1))).alias("std_c"),
         F.when(both, F.col("_d")).alias("ks"))
@@ -136,7 +139,7 @@ def spread_histogram_statistics(hist: DataFrame, by: list[str] | None = None,
     out = totals.join(per_group, by, "left") if by else totals.crossJoin(per_group)
     both = (F.col("n_b") > 0) & (F.col("n_c") > 0)
     return out.select(
-        *by, "rows_b", "rows_c", "n_b", "n_c", "mean_b", "mean_c",
+        *by, *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS], "mean_b", "mean_c",
         F.when(F.col("n_b") >= 2, F.sqrt(F.col("_ss_b") / (F.col("n_b") - 1))).alias("std_b"),
         F.when(F.col("n_c") >= 2, F.sqrt(F.col("_ss_c") / (F.col("n_c") - 1))).alias("std_c"),
         F.when(both, F.col("_d")).alias("ks"))
@@ -169,10 +172,10 @@ def ks_two_sample(baseline: DataFrame, current: DataFrame, col: str = "rating",
 
 
 def mean_shift(baseline: DataFrame, current: DataFrame, col: str = "rating",
-               threshold: float = MEAN_THRESHOLD, by: list[str] | None = None) -> DataFrame:
+               threshold: float = MEAN_THRESHOLD, by: list[str] | None = None, spread: bool = False) -> DataFrame:
     """Relative change of the mean, |current - baseline| / baseline."""
     by = list(by or [])
-    s = drift_statistics(baseline, current, col, by)
+    s = drift_statistics(baseline, current, col, by, spread)
     change = relative_change(F.col("mean_c"), F.col("mean_b"))
     return s.select(
         *by, F.col("mean_b").alias("baseline_mean"), F.col("mean_c").alias("current_mean"),
@@ -181,10 +184,10 @@ def mean_shift(baseline: DataFrame, current: DataFrame, col: str = "rating",
 
 
 def std_shift(baseline: DataFrame, current: DataFrame, col: str = "rating",
-              threshold: float = STD_THRESHOLD, by: list[str] | None = None) -> DataFrame:
+              threshold: float = STD_THRESHOLD, by: list[str] | None = None, spread: bool = False) -> DataFrame:
     """Relative change of the sample standard deviation."""
     by = list(by or [])
-    s = drift_statistics(baseline, current, col, by)
+    s = drift_statistics(baseline, current, col, by, spread)
     change = relative_change(F.col("std_c"), F.col("std_b"))
     return s.select(
         *by, F.col("std_b").alias("baseline_std"), F.col("std_c").alias("current_std"),
@@ -314,7 +317,3 @@ def drift_by_batch(baseline: DataFrame, buffer: DataFrame, col: str = "rating",
         "n_current", "status", "ks_statistic", "mean_change", "std_change", "drift_detected",
         F.col("target").alias("_order"))
         .orderBy("_order").drop("_order"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -225,11 +225,12 @@ def most_active(raw: DataFrame, key: str = "userId") -> DataFrame:
         .select(F.col(f"m.{key}").alias(key), F.col("m.n").alias("n_ratings"))
 
 
-def ratings_over_time(raw: DataFrame) -> DataFrame:
-    month = F.trunc(F.to_date(epoch_to_ntz("timestamp")), "month")
-    return (raw.filter(is_valid_ts("timestamp")).groupBy(month.alias("month")).agg(
+def ratings_over_time(raw: DataFrame, period: str = "month") -> DataFrame:
+    """Number and mean of the ratings per day, week (from Monday), month, quarter or year, by its first day."""
+    start = F.date_trunc(period, epoch_to_ntz("timestamp")).cast("date")
+    return (raw.filter(is_valid_ts("timestamp")).groupBy(start.alias(period)).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg(clean_value("rating")).alias("mean_rating"))
-        .orderBy("month"))
+        .orderBy(period))
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:

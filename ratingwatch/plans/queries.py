@@ -272,13 +272,6 @@ def format_batch_stats(spark, data_dir):
     return logs.format_batch_stats(profiles.batch_stats(tables(spark, data_dir).read("ratings_buffer")))
 
 
-def upsert_ingestion_log_result(spark, data_dir):
-    """The merged load log (without writing it): entries are the buffer's per-batch counts."""
-    t = tables(spark, data_dir)
-    entries = ingest.buffer_entries(t.read("ratings_buffer"))
-    return logs.upsert_ingestion_log(t.read("ingestion_metadata"), entries, LOAD_AS_OF)
-
-
 # ---- preparation and quality --------------------------------------------
 
 def clean_ratings(spark, data_dir):

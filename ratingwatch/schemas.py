@@ -90,10 +90,6 @@ RETRAINING_DECISIONS = T.StructType([
     T.StructField("notes", T.StringType()),
 ])
 
-MOVIES = T.StructType(RAW_MOVIES.fields + [
-    T.StructField("pca_features", T.ArrayType(T.DoubleType())),
-])
-
 QUARANTINE = T.StructType(BATCH_FILE.fields + [
     T.StructField("file_name", T.StringType()),
 ])
@@ -139,7 +135,6 @@ TABLES: dict[str, T.StructType] = {
     "drift_alerts_archive": DRIFT_ALERTS,
     "retraining_decisions": RETRAINING_DECISIONS,
     "movies": RAW_MOVIES,
-    "movie_features": MOVIES,
     "quarantine": QUARANTINE,
     "batch_metrics": BATCH_METRICS,
     "stream_checks": STREAM_CHECKS,

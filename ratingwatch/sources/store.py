@@ -35,6 +35,9 @@ STORAGE_PARTITIONS: dict[str, list[str]] = {
     "stream_files": ["file_name"],
 }
 INITIAL_LOAD_TAG = "initial"
+# Spark reads an empty partition value back as null, so empty labels are stored as this control character,
+# which folder names spell as below.
+EMPTY_LABEL, EMPTY_FOLDER = "\x01", "%01"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -46,6 +49,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         for f in schema.fields])
 
 
+def _relabelled(df: DataFrame, name: str, old: str, new: str) -> DataFrame:
+    """Replace the label ``old`` in the text columns that partition the table."""
+    texts = [c for c in STORAGE_PARTITIONS.get(name, []) if df.schema[c].dataType == T.StringType()]
+    return df.withColumns({c: F.when(F.col(c) == old, new).otherwise(F.col(c)) for c in texts}) if texts else df
+
+
 class Store:
     """Parquet tables under ``root``, optionally layered over a read-only ``base``."""
 
@@ -61,13 +70,23 @@ class Store:
         schema = schemas.schema_of(name)
         extra = [p for p in STORAGE_PARTITIONS.get(name, []) if p not in schema.fieldNames()]
         read_schema = T.StructType(schema.fields + [T.StructField(p, T.StringType()) for p in extra])
+        path = f"{folder}/{name}.parquet"
+        df = self._load(path, read_schema)
+        if df is None:
+            return None
+        # Other tables are read as they are, so that filters on labels reach the scan unchanged.
+        parts = STORAGE_PARTITIONS.get(name)
+        if parts and self._load(f"{path}/{parts[0]}={EMPTY_FOLDER}", read_schema) is not None:
+            df = _relabelled(df, name, EMPTY_LABEL, "")
+        return conform(df, schema)
+
+    def _load(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(read_schema).parquet(f"{folder}/{name}.parquet")
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return conform(df, schema)
 
     def has(self, name: str) -> bool:
         return self._read_at(self.root, name) is not None
@@ -135,7 +154,7 @@ class Store:
         df = conform(df, schemas.schema_of(name))
         if name == "ratings":
             df = df.withColumn("load_tag", F.lit(load_tag or INITIAL_LOAD_TAG))
-        return df
+        return _relabelled(df, name, "", EMPTY_LABEL)
 
     def _writer(self, name: str, df: DataFrame, mode: str, dynamic: bool):
         parts = STORAGE_PARTITIONS.get(name)

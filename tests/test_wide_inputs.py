@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ratingwatch.operators import ordering, recommender
+from ratingwatch.operators import drift, ordering, profiles, recommender
 from ratingwatch.session import new_work_dir
 from ratingwatch.sources.files import read_raw_csv
 from ratingwatch.sources.store import Store
@@ -68,3 +68,42 @@ def test_raw_ratings_are_read_in_several_parts(spark, sf0001):
         assert back.exceptAll(rows).count() == rows.exceptAll(back).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_empty_labels_stay_apart_from_null_ones(spark):
+    store = Store(spark, new_work_dir(spark, "test"))
+    rows = spark.createDataFrame([(1, "", None), (2, None, ""), (3, "batch_w1", "train")], "userId long, batch_id string, data_split string")
+    for name, label in (("ratings_buffer", "batch_id"), ("ratings", "data_split")):
+        store.replace(name, rows)
+        store.append(name, rows)
+        assert sorted((r["userId"], r[label]) for r in store.read(name).collect()) == sorted(
+            [(r["userId"], r[label]) for r in rows.collect()] * 2, key=lambda x: x[0])
+    # A filter on the label still reads its own partition alone.
+    assert len(store.read("ratings_buffer").where("batch_id = 'batch_w1'").select(F.input_file_name()).distinct().collect()) == 2
+    plan = store.read("ratings_buffer").where("batch_id = 'batch_w1'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan
+
+
+def test_unknown_pairs_may_take_the_mean(spark):
+    ratings = _ratings(spark)
+    unknown = ratings.limit(1).selectExpr("-1L as userId", "movieId", "rating", "timestamp", "'test' as data_split")
+    for fill in (False, True):
+        row = recommender.score_pairs(ratings.unionByName(unknown), rank=2, fill=fill).where("userId = -1").first()
+        assert (row["predicted_rating"] is not None) == fill
+
+
+def test_drift_counts_are_zero_without_rows(spark):
+    none = _ratings(spark).limit(0)
+    for spread in (False, True):
+        row = drift.ks_two_sample(none, none, spread=spread).first()
+        assert (row["n_baseline"], row["n_current"], row["ks_statistic"], row["drift"]) == (0, 0, None, False)
+        assert drift.drift_report(none, none, spread=spread).first()["status"] == "insufficient_data"
+    some = _ratings(spark)
+    assert drift.std_shift(some, some, spread=True).first()["change"] == drift.mean_shift(some, some, spread=True).first()["change"] == 0
+
+
+def test_ratings_per_period(spark):
+    # 2023-11-14 is a Tuesday.
+    for period, first in (("day", "2023-11-14"), ("week", "2023-11-13"), ("quarter", "2023-10-01"), ("year", "2023-01-01")):
+        rows = profiles.ratings_over_time(_ratings(spark), period).collect()
+        assert [(str(r[period]), r["n_ratings"]) for r in rows] == [(first, _ratings(spark).count())]
