@@ -24,7 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of three or more lines that stand earlier in the corpus; documents left without words go."""
+    """Cut passages of three or more lines, or of 50 or more words, that stand earlier in the corpus; documents left without words go."""
+    bound_batches(spark)
     left = line_windows.remove_repeats(docs, "doc_id", "text").where(n_words(F.col("text")) > 0)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

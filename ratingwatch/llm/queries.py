@@ -100,7 +100,7 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that stand earlier in the corpus."""
+    """Every document without the passages of three or more lines, or of 50 or more words, that stand earlier in the corpus."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_windows.remove_repeats(docs, "doc_id", "text")
 

@@ -178,6 +178,19 @@ def test_repeated_passages_go_but_first_ones_stay(spark):
     assert rows == {0: (texts[0], 0), 1: ("x\ny", 4), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: ("p", 4), 6: ("", 4), 7: (texts[7], 0)}
 
 
+def test_repeated_words_go_wherever_lines_break(spark):
+    shared, own = words(80, 1).split(), [words(30, i) for i in range(2, 8)]
+    texts = [f"{own[0]} {' '.join(shared)} {own[1]}\n{own[2]}", f"{own[3]} {' '.join(shared[:35])}\n{' '.join(shared[35:])} {own[4]}\n\n{own[5]}"]
+    rows = {r["doc_id"]: r["text"] for r in line_windows.remove_repeats(make_docs(spark, texts), "doc_id", "text").collect()}
+    assert rows[0] == texts[0]
+    assert all(part in rows[1] for part in own[3:]) and len(rows[1].split()) <= 90 + 2 * line_windows.RUN
+
+    # Any passage of 50 words is found, in whatever surroundings.
+    texts = [" ".join(shared), *(f"{words(i, i)} {' '.join(shared[i:i + 50])} {words(40 - i, -i)}" for i in range(1, 30))]
+    rows = {r["doc_id"]: r["text"] for r in line_windows.remove_repeats(make_docs(spark, texts), "doc_id", "text").collect()}
+    assert all(len(rows[i].split()) <= 65 for i in range(1, 30))
+
+
 def test_mix_meets_its_targets(spark):
     docs = make_docs(spark, [words(random.Random(i).randint(0, 300), i) or None for i in range(300)])
     rows = source_mix.mix_sources(docs, "doc_id", "source", n_words(F.col("text")), (5, 2, 1), 1.5).collect()
