@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SYMBOLS = b"#*$%&|<>"
@@ -111,13 +111,18 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, key: str, text: str, qual
     """Fit the field on labelled documents, good (1) or poor (0).
 
     Lines take their document's label, but lines that good documents hold
-    too count as content anywhere.  At most ``sample`` documents of up to
-    ``lines`` lines are used, drawn by a hash of the key; the fit's cost and
+    too count as content anywhere.  ``sample`` documents are drawn by a hash of
+    the key, and more of a rare kind until it has a tenth of that number.
+    Of a longer document a run of ``lines`` lines is used.  The fit's cost and
     the rows sent to the driver are bounded by that.  Without labels of both
     kinds every line counts as content.
     """
-    drawn = (labels.where(F.col(quality).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(quality).alias("_good"))
-             .orderBy(F.xxhash64(key), key).limit(sample))
+    known = labels.where(F.col(quality).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(quality).alias("_good"))
+    order = [F.xxhash64(key), F.col(key)]
+    drawn = known.orderBy(*order).limit(sample)
+    for good in (0, 1):
+        drawn = drawn.unionByName(known.where(F.col("_good") == good).orderBy(*order).limit(-(-sample // 10)))
+    drawn = drawn.distinct()
 
     @F.arrow_udf("array<array<double>>")
     def features(texts: pa.Array) -> pa.Array:
@@ -129,13 +134,16 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, key: str, text: str, qual
                 if found:
                     row.append([*found, float(hash_line(line))])
                 seen.add(line)
-            rows.append(row if len(row) <= lines else [])
+            start = zlib.crc32((t.as_py() or "").encode("utf-8", "replace")) % max(1, len(row) - lines + 1)
+            rows.append(row[start:start + lines])
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
     # Marked nondeterministic, the features are taken after the join, of the drawn documents alone.
     rows = (docs.select(key, text).join(F.broadcast(drawn), key)
             .select("_good", F.xxhash64(key).alias("_order"), features.asNondeterministic()(F.col(text)).alias("_lines"))
-            .where(F.size("_lines") > 0).orderBy("_order").limit(sample).collect())
+            .where(F.size("_lines") > 0)
+            .withColumn("_n", F.row_number().over(Window.partitionBy("_good").orderBy("_order"))).where(F.col("_n") <= sample)
+            .orderBy("_order").collect())
     known = [(np.array(r["_lines"]), bool(r["_good"])) for r in rows]
     if len({good for _, good in known}) < 2:
         return KEEP_ALL

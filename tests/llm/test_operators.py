@@ -100,6 +100,16 @@ def test_line_model_tells_held_out_documents(spark):
     assert line_quality.fit_line_model(docs, labels.limit(0), "doc_id", "text", "quality") == line_quality.KEEP_ALL
 
 
+def test_line_model_learns_from_rare_and_long_documents(spark):
+    good = ["\n".join(f"{words(12, i * 9 + k).capitalize()}." for k in range(6)) for i in range(60)]
+    poor = ["\n".join(" | ".join(words(12, -i * 150 - k - 1).upper().split()) for k in range(120)) for i in range(3)]
+    docs = make_docs(spark, good + poor)
+    labels = docs.where("doc_id between 1 and 61").select("doc_id", (F.col("doc_id") < 60).cast("int").alias("quality"))
+    model = line_quality.fit_line_model(docs, labels, "doc_id", "text", "quality", sample=20)
+    rows = docs.where("doc_id in (0, 62)").select("doc_id", line_quality.judge(F.col("text"), model)["kept"].alias("kept")).collect()
+    assert {r["doc_id"]: r["kept"] for r in rows} == {0: True, 62: False}
+
+
 def test_line_figures(spark):
     text = "a b c\n\na b c\n# d e"
     texts = [text, None, "", words(60, 1), "a b c " * 30]
