@@ -160,17 +160,17 @@ class ByteBpe:
             codes.append(np.fromiter(map(index.__getitem__, found), np.int32, len(found)))
         flat, counts = self.encode_pieces([p.encode("utf-8", "replace") for p in index])
         code = np.concatenate([np.empty(0, np.int32), *codes])
-        ids = _ragged(flat, np.cumsum(counts) - counts, counts, code)
+        ids = ragged(flat, np.cumsum(counts) - counts, counts, code)
         sums = np.concatenate([[0], np.cumsum(counts[code])])
         ends = np.cumsum(pieces)
         return ids, sums[ends] - sums[ends - pieces]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all ids, one after another."""
-        return _ragged(self.bytes, self.starts, self.lengths, ids)
+        return ragged(self.bytes, self.starts, self.lengths, ids)
 
 
-def _ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The stretches of ``flat`` that belong to ``rows``, one after another."""
     n = lengths[rows]
     ends = np.cumsum(n)

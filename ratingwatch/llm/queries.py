@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import os
 from pathlib import Path
 
@@ -9,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingwatch.llm import (
-    byte_bpe, line_quality, line_windows, one_bit_search, secret_scan, shards, shingle_join, source_mix, token_files, warc)
+    byte_bpe, line_quality, line_windows, one_bit_search, prefix_trie, secret_scan, shards, shingle_join, source_mix, token_alignment,
+    token_files, warc)
 from ratingwatch.llm.work import bound_batches
 from ratingwatch.session import new_work_dir
 
@@ -26,9 +29,14 @@ def n_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A file of the tokenizer folder (by default TOKENIZER_DIR)."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def rank_file(folder: str | None = None) -> bytes:
-    """The byte-level vocabulary in the tokenizer folder (by default TOKENIZER_DIR)."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    """The byte-level vocabulary in the tokenizer folder."""
+    return tokenizer_file("byte_bpe_50k.tiktoken", folder)
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +118,22 @@ def write_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks, folder = rank_file(), new_work_dir(spark, "tokens")
     cut = token_files.sequences(_table(spark, data_dir, "documents"), F.col("text"), ranks, length=2048, end=50256)
     return token_files.write_token_files(cut, folder, key=1, per_file=4096)
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the byte-level tokens of every document with those of the piece model."""
+    first = functools.partial(byte_bpe.vocabulary, rank_file())
+    second = functools.partial(token_alignment.piece_tokenizer, tokenizer_file("piece_bpe_32k.model"))
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"), "doc_id", "text", first, second, _digest).withColumnRenamed(
+        "groups", "groups_sha256")
+
+
+def describe_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the conversations that end there."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    return (trie.nodes.join(prefix_trie.digest_ends(trie.ends).withColumnRenamed("node", "conv_id"), ["conv_id", "depth"], "left")
+            .fillna({"ends_sha256": _digest("")}))
