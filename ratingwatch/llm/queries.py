@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingwatch.llm import (
-    byte_bpe, line_quality, line_windows, one_bit_search, prefix_trie, secret_scan, shards, shingle_join, source_mix, token_alignment,
+    byte_bpe, language_id, line_quality, line_windows, one_bit_search, prefix_trie, secret_scan, shards, shingle_join, source_mix, token_alignment,
     token_files, warc)
 from ratingwatch.llm.work import bound_batches
 from ratingwatch.session import new_work_dir
@@ -137,3 +137,12 @@ def describe_trie(turns: DataFrame, conversations: DataFrame | None = None) -> D
     trie = prefix_trie.build_trie(turns, conversations)
     return (trie.nodes.join(prefix_trie.digest_ends(trie.ends).withColumnRenamed("node", "conv_id"), ["conv_id", "depth"], "left")
             .fillna({"ends_sha256": _digest("")}))
+
+
+def tell_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by models fitted on two thirds of the labelled ones; ``held_out`` marks the rest."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    folder = language_id.fit_languages(docs.where(~held_out), "text", "lang")
+    return docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), folder).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
