@@ -72,9 +72,15 @@ class IngestResult:
 
 
 def ingest_batch(store: Store, n: int, as_of) -> IngestResult:
-    """Load the arrived file batch_w{n}.parquet (rows of incoming_ratings with that file name)."""
+    """Load the arrived file batch_w{n}.parquet (rows of incoming_ratings with that file name).
+
+    A file that hasn't arrived raises FileNotFoundError and changes nothing.
+    """
     ingest.check_batch_types(store.stored_schema("incoming_ratings"))
-    return ingest_rows(store, ingest.batch_file(store.read("incoming_ratings"), n), n, as_of)
+    rows = ingest.batch_file(store.read("incoming_ratings"), n)
+    if not rows.take(1):
+        raise FileNotFoundError(f"{ingest.batch_name(n)}.parquet has not arrived")
+    return ingest_rows(store, rows, n, as_of)
 
 
 def ingest_rows(store: Store, rows: DataFrame, n: int, as_of) -> IngestResult:
@@ -97,17 +103,14 @@ def ingest_rows(store: Store, rows: DataFrame, n: int, as_of) -> IngestResult:
         # A corrected file leaves none of its earlier rejected rows behind.
         kept = store.read_or_empty("quarantine")
         if kept.filter(_is("file_name", f"{bid}.parquet")).take(1):
-            store.replace("quarantine", kept.filter(~_is("file_name", f"{bid}.parquet")))
-    others = ~_is("batch_id", bid)
-    if store.has("ratings_buffer") and accepted.take(1):
+            store.drop_partition("quarantine", f"{bid}.parquet")
+    if not store.has("ratings_buffer"):
+        store.replace("ratings_buffer", store.read_or_empty("ratings_buffer").filter(~_is("batch_id", bid)).unionByName(accepted))
+    elif accepted.take(1):
         store.replace_partitions("ratings_buffer", accepted, staged=True)
-    elif not store.has("ratings_buffer") or \
-            store.read("ratings_buffer").filter(F.col("batch_id") == bid).take(1):
-        # Nothing accepted: the batch's old rows must still go, which a
-        # partition overwrite cannot do, so the table is rewritten without
-        # them.  When the batch has no stored rows there is nothing to write.
-        store.replace("ratings_buffer", store.read_or_empty("ratings_buffer").filter(others)
-                      .unionByName(accepted))
+    elif store.read("ratings_buffer").filter(F.col("batch_id") == bid).take(1):
+        # Nothing accepted: the batch's old rows must still go.
+        store.drop_partition("ratings_buffer", bid)
     stored = store.read("ratings_buffer").filter(F.col("batch_id") == bid)
     entries = stored.agg(F.count(F.lit(1)).alias("record_count")).select(
         F.lit(bid).alias("batch_id"), "record_count", F.lit("completed").alias("status"))
@@ -160,7 +163,7 @@ def delete_batch(store: Store, batch_id: str) -> DataFrame:
     counts = store.stage(
         buffer.agg(F.count_if(_is("batch_id", batch_id)).alias("buffer_rows_removed"))
         .crossJoin(log.agg(F.count_if(_is("batch_id", batch_id)).alias("log_rows_removed"))))
-    store.replace("ratings_buffer", buffer.filter(~_is("batch_id", batch_id)))
+    store.drop_partition("ratings_buffer", batch_id)
     store.replace("ingestion_metadata", log.filter(~_is("batch_id", batch_id)))
     return counts.select(F.lit(batch_id).alias("batch_id"), "buffer_rows_removed", "log_rows_removed")
 
@@ -304,30 +307,25 @@ def _retrain(store: Store, as_of, run_dir: str, version: str) -> bool:
 def promote_buffer(store: Store, as_of, clear_only: bool = False) -> DataFrame:
     """Move buffer rows into ratings as 'train' (retry-safe), then empty the buffer.
 
-    The promoted rows form their own partition, tagged by ``as_of``; a retry
-    overwrites that partition instead of appending a second copy.  Ratings
-    are written before the buffer is cleared.
+    The promoted rows form their own partition, tagged by the buffer's
+    generation, which changes at the moment the buffer is emptied.  A retry
+    before that overwrites the partition instead of adding a second copy; a
+    promotion after it gets a partition of its own, whatever its ``as_of``.
     """
-    tag = f"promoted-{_ts(as_of):%Y%m%d%H%M%S}"
-    n_rows = 0
-    if not clear_only:
-        rows = store.read("ratings_buffer").select(
-            *RATING_COLS, F.lit("train").alias("data_split"), as_of_literal(as_of).alias("loaded_at"))
-        if not store.has("ratings"):
-            store.replace("ratings", store.read("ratings"))
-        n_rows = rows.count()
-        if n_rows:
+    tag = f"promoted-{store.generation('ratings_buffer'):08d}"
+    rows = store.read("ratings_buffer").select(
+        *RATING_COLS, F.lit("train").alias("data_split"), as_of_literal(as_of).alias("loaded_at"))
+    n_rows = rows.count()
+    if n_rows:
+        if not clear_only:
             store.replace_partitions("ratings", rows, load_tag=tag)
-    store.clear("ratings_buffer")
-    # The promotion starts a new generation: drift baselines change and the
-    # buffer streams start over (see streaming.jobs.checkpoint_for).
-    done = store.read_or_empty("promotions").filter(F.col("load_tag") == tag)
-    if not done.take(1):
-        store.append("promotions", store.spark.createDataFrame(
-            [(tag, _ts(as_of), int(n_rows))], schemas.PROMOTIONS), staged=True)
-        # The new streams count their triggers from 0 again.
+        entry = store.spark.createDataFrame([(tag, _ts(as_of), 0 if clear_only else n_rows)], schemas.PROMOTIONS)
+        store.replace("promotions", store.read_or_empty("promotions").filter(F.col("load_tag") != tag).unionByName(entry))
+        # The drift baseline changes, and the buffer streams start over and count
+        # their triggers from 0 again (see streaming.jobs.checkpoint_for).
         if store.has("stream_checks"):
             store.clear("stream_checks")
+        store.clear("ratings_buffer")
     return store.read("ratings")
 
 

@@ -1,9 +1,16 @@
 """A folder of Parquet tables, read and written under declared schemas.
 
-Each table lives at ``{root}/{name}.parquet`` (a file or a folder of part
-files).  Large tables are partitioned so that a job replaces only what it
-changed: the buffer by ``batch_id``; the working set by ``data_split`` and a
-load tag, which makes a promotion retry-safe.
+Each table is delivered as ``{root}/{name}.parquet`` (a file or a folder of
+part files).  A job that replaces a whole table writes a folder of its own and
+then one small record that names it, so a crash leaves the old table or the
+new one.  Records lie in ``{root}/_tables/{name}``; ``Store.location`` gives
+the current folder.  Replaced folders stay until a retention policy removes
+them.
+
+Large tables are partitioned so that a job replaces only what it changed: the
+buffer by ``batch_id``; the working set by ``data_split`` and a load tag, which
+makes a promotion retry-safe.  A partition is dropped by a record too, without
+touching the others.
 
 A store may sit over a read-only ``base`` folder: a table not yet written
 under ``root`` is read from ``base``, and the first write of a table copies
@@ -17,13 +24,15 @@ back, which cuts the lineage to the old files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ratingwatch import schemas
 from ratingwatch.session import new_work_dir
+from ratingwatch.sources import records
 
 # Storage-only partition columns, added on write and dropped on read.
 STORAGE_PARTITIONS: dict[str, list[str]] = {
@@ -63,33 +72,40 @@ class Store:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
 
+    def _record(self, folder: str, name: str) -> dict:
+        """What is current of a table: its folder, its generation and its dropped partitions."""
+        start = {"folder": f"{name}.parquet", "generation": 0, "dropped": []}
+        return start | (records.latest(self.spark, f"{folder}/_tables/{name}") or {})
+
+    def _set(self, name: str, record: dict) -> None:
+        records.add(self.spark, f"{self.root}/_tables/{name}", record)
+
     def location(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """The folder that holds the table's current rows."""
+        return f"{self.root}/{self._record(self.root, name)['folder']}"
+
+    def generation(self, name: str) -> int:
+        """How often the table has been emptied."""
+        return self._record(self.root, name)["generation"]
 
     def _read_at(self, folder: str, name: str) -> DataFrame | None:
-        schema = schemas.schema_of(name)
-        extra = [p for p in STORAGE_PARTITIONS.get(name, []) if p not in schema.fieldNames()]
-        read_schema = T.StructType(schema.fields + [T.StructField(p, T.StringType()) for p in extra])
-        path = f"{folder}/{name}.parquet"
-        df = self._load(path, read_schema)
-        if df is None:
+        record = self._record(folder, name)
+        path = f"{folder}/{record['folder']}"
+        if not records.exists(self.spark, path):
             return None
+        schema = schemas.schema_of(name)
+        parts = STORAGE_PARTITIONS.get(name, [])
+        read_schema = T.StructType(schema.fields + [T.StructField(p, T.StringType()) for p in parts if p not in schema.fieldNames()])
+        df = self.spark.read.schema(read_schema).parquet(path)
+        if record["dropped"]:
+            df = df.filter(~F.coalesce(F.col(parts[0]).isin(record["dropped"]), F.lit(False)))
         # Other tables are read as they are, so that filters on labels reach the scan unchanged.
-        parts = STORAGE_PARTITIONS.get(name)
-        if parts and self._load(f"{path}/{parts[0]}={EMPTY_FOLDER}", read_schema) is not None:
+        if parts and records.exists(self.spark, f"{path}/{parts[0]}={EMPTY_FOLDER}"):
             df = _relabelled(df, name, EMPTY_LABEL, "")
         return conform(df, schema)
 
-    def _load(self, path: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
     def has(self, name: str) -> bool:
-        return self._read_at(self.root, name) is not None
+        return records.exists(self.spark, self.location(name))
 
     def read(self, name: str) -> DataFrame:
         df = self._read_at(self.root, name)
@@ -101,18 +117,22 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """The table is under ``root`` or, failing that, under ``base``."""
-        if self.has(name):
-            return True
-        return bool(self.base) and self._read_at(self.base, name) is not None
+        return self._folder(name) is not None
+
+    def _folder(self, name: str) -> str | None:
+        """Where the table is read from, if anywhere."""
+        for folder in filter(None, (self.root, self.base)):
+            path = f"{folder}/{self._record(folder, name)['folder']}"
+            if records.exists(self.spark, path):
+                return path
+        return None
 
     def stored_schema(self, name: str) -> T.StructType:
         """The schema as stored, before conforming (for type checks of delivered files)."""
-        for folder in [self.root] + ([self.base] if self.base else []):
-            try:
-                return self.spark.read.parquet(f"{folder}/{name}.parquet").schema
-            except AnalysisException:
-                continue
-        raise FileNotFoundError(f"table {name} not found under {self.root}")
+        path = self._folder(name)
+        if path is None:
+            raise FileNotFoundError(f"table {name} not found under {self.root}")
+        return self.spark.read.parquet(path).schema
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` in the checkpoint folder so later writes cannot change it."""
@@ -171,7 +191,14 @@ class Store:
         rows = self._with_storage_columns(name, df, load_tag)
         if not staged:
             rows = self._staged(rows)
-        self._writer(name, rows, "overwrite", dynamic=False).parquet(self.location(name))
+        self._switch(name, rows)
+
+    def _switch(self, name: str, rows: DataFrame, emptied: bool = False) -> None:
+        """Write a new folder for the table, then make it the current one."""
+        record = self._record(self.root, name)
+        folder = f"{name}-{uuid.uuid4().hex[:12]}.parquet"
+        self._writer(name, rows, "errorifexists", dynamic=False).parquet(f"{self.root}/{folder}")
+        self._set(name, record | {"folder": folder, "dropped": [], "generation": record["generation"] + emptied})
 
     def append(self, name: str, df: DataFrame, load_tag: str | None = None,
                staged: bool = False) -> None:
@@ -181,6 +208,9 @@ class Store:
         the table, so it is written without another checkpoint.
         """
         self._prepare(name)
+        if self._record(self.root, name)["dropped"]:
+            # Rows added to a dropped partition would bring its old ones back.
+            self.replace(name, self.read(name))
         rows = self._with_storage_columns(name, df, load_tag)
         if not staged:
             rows = self._staged(rows)
@@ -198,9 +228,21 @@ class Store:
         if not staged:
             rows = self._staged(rows)
         self._writer(name, rows, "overwrite", dynamic=True).parquet(self.location(name))
+        record = self._record(self.root, name)
+        if record["dropped"]:
+            part = STORAGE_PARTITIONS[name][0]
+            back = {row[0] for row in rows.filter(F.col(part).isin(record["dropped"])).select(part).distinct().collect()}
+            if back:
+                self._set(name, record | {"dropped": [p for p in record["dropped"] if p not in back]})
+
+    def drop_partition(self, name: str, label: str) -> None:
+        """Drop a partition by its label, at once and without rewriting the others."""
+        self._prepare(name, ~F.coalesce(F.col(STORAGE_PARTITIONS[name][0]) == label, F.lit(False)))
+        record, label = self._record(self.root, name), label or EMPTY_LABEL
+        if label not in record["dropped"]:
+            self._set(name, record | {"dropped": [*record["dropped"], label]})
 
     def clear(self, name: str) -> None:
         """Empty the table, keeping its schema."""
         empty = self.spark.createDataFrame([], schemas.schema_of(name))
-        self._writer(name, self._with_storage_columns(name, empty, None), "overwrite",
-                     dynamic=False).parquet(self.location(name))
+        self._switch(name, self._with_storage_columns(name, empty, None), emptied=True)

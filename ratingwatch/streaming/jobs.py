@@ -55,16 +55,23 @@ def stream_ingest(spark: SparkSession, source: str, store: Store, checkpoint: st
     """
     from_path = F.regexp_extract(F.col("_metadata.file_path"), r"(batch_w[0-9]+\.parquet)", 1)
 
-    def named(src: DataFrame) -> DataFrame:
+    def named(src: DataFrame, *more: F.Column) -> DataFrame:
         return src.select(*[c for c in schemas.INCOMING_RATINGS.fieldNames() if c != "file_name"],
-                          F.coalesce(F.col("file_name"), from_path).alias("file_name"))
+                          F.coalesce(F.col("file_name"), from_path).alias("file_name"), *more)
 
-    rows = named(spark.readStream.schema(schemas.INCOMING_RATINGS).option("maxFilesPerTrigger", 1).parquet(source))
+    arriving = spark.readStream.schema(schemas.INCOMING_RATINGS).option("maxFilesPerTrigger", 1).parquet(source)
+    rows = named(arriving, F.col("_metadata.file_path").alias("path"))
 
     def each(batch: DataFrame, epoch: int) -> None:
         as_of = clock()
         staged = store.stage(batch)
-        names = [r[0] for r in staged.select("file_name").distinct().collect() if r[0]]
+        deliveries: dict[str, list[str]] = {}
+        for name, path in staged.select("file_name", "path").distinct().collect():
+            if name:
+                # A folder named like the batch is the delivery; else the file is.
+                inside = re.match(rf"(.*/{re.escape(name)})/", path)
+                deliveries.setdefault(name, []).append(inside[1] if inside else path)
+        names = list(deliveries)
         done = []
         for name in sorted(names, key=lambda x: int(_FILE_NAME.search(x).group(1))
                            if _FILE_NAME.search(x) else 1 << 30):
@@ -72,8 +79,8 @@ def stream_ingest(spark: SparkSession, source: str, store: Store, checkpoint: st
             if not m:
                 continue
             n = int(m.group(1))
-            # A delivery may have several part files, of which a trigger sees one: load all that has arrived of it.
-            whole = named(spark.read.schema(schemas.INCOMING_RATINGS).parquet(source))
+            # A delivery may have several part files, of which a trigger sees one: load all that has arrived of it, and nothing else.
+            whole = named(spark.read.schema(schemas.INCOMING_RATINGS).parquet(*deliveries[name]))
             jobs.ingest_rows(store, whole.filter(F.col("file_name") == name), n, as_of)
             done.append((name, f"batch_w{n}", int(epoch), as_of))
         if done:
@@ -177,8 +184,7 @@ def checkpoint_for(store: Store, folder: str, name: str) -> str:
     state from the emptied buffer against the new baseline), while the old
     checkpoint stays where it was.
     """
-    latest = store.read_or_empty("promotions").agg(F.max("load_tag").alias("t")).first()["t"]
-    return f"{folder.rstrip('/')}/{name}-{latest or 'initial'}"
+    return f"{folder.rstrip('/')}/{name}-{store.generation('ratings_buffer') or 'initial'}"
 
 
 def file_glob(path: str) -> str:

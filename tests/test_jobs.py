@@ -47,19 +47,47 @@ def test_ingest_of_foreign_file_quarantines_everything(spark, sf0001):
         assert result.rows.count() == 0 and result.quarantined == incoming.count()
 
 
-def test_promote_retry_adds_rows_once(spark, sf0001):
+@pytest.mark.parametrize("stopped_at", ["before", "after"])
+def test_promote_retry_adds_rows_once(spark, sf0001, monkeypatch, stopped_at):
     store = fresh(spark, sf0001)
     before = store.read("ratings").count()
     buffer_rows = store.read("ratings_buffer").count()
-    # A first run that stopped after writing ratings, before clearing the buffer.
-    rows = store.read("ratings_buffer").select(*schemas.RATING_COLS, F.lit("train").alias("data_split"),
-                                               as_of_literal(AS_OF).alias("loaded_at"))
-    store.replace("ratings", store.read("ratings"))
-    store.replace_partitions("ratings", rows, load_tag=f"promoted-{AS_OF:%Y%m%d%H%M%S}")
+    clear = Store.clear
+
+    def stop(self, name):
+        if stopped_at == "after":
+            clear(self, name)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Store, "clear", stop)
+    with pytest.raises(RuntimeError):
+        jobs.promote_buffer(store, AS_OF)
+    monkeypatch.undo()
     after = jobs.promote_buffer(store, AS_OF)
     assert after.count() == before + buffer_rows
     assert store.read("ratings_buffer").count() == 0
-    assert jobs.promote_buffer(store, AS_OF).count() == before + buffer_rows
+    # The next load is promoted too, even at the same time.
+    loaded = jobs.ingest_batch(store, 9, AS_OF).rows.count()
+    assert loaded and jobs.promote_buffer(store, AS_OF).count() == before + buffer_rows + loaded
+    assert [r.n_rows for r in store.read("promotions").orderBy("load_tag").collect()] == [buffer_rows, loaded]
+
+
+def test_absent_file_keeps_the_batch(spark, sf0001):
+    store = fresh(spark, sf0001)
+    before = bag(store.read("ratings_buffer"))
+    with pytest.raises(FileNotFoundError):
+        jobs.ingest_batch(store, 7, AS_OF)
+    assert bag(store.read("ratings_buffer")) == before
+
+
+def test_interrupted_replacement_leaves_the_old_table(spark, sf0001, monkeypatch):
+    store = fresh(spark, sf0001)
+    store.replace("raw_movies", store.read("raw_movies"))
+    before = bag(store.read("raw_movies"))
+    monkeypatch.setattr(Store, "_set", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        store.replace("raw_movies", store.read("raw_movies").limit(1))
+    assert bag(store.read("raw_movies")) == before
 
 
 def test_archive_twice(spark, sf0001):
@@ -94,6 +122,12 @@ def test_delete_then_reload(spark, sf0001):
     assert out.log_rows_removed == 1 and out.buffer_rows_removed > 0
     assert store.read("ratings_buffer").filter("batch_id = 'batch_w3'").count() == 0
     assert jobs.delete_batch(store, "batch_w3").first().buffer_rows_removed == 0
+    # Once the buffer is stored, the other batches' files stay as they are, and the batch can come back.
+    files, rest = set(store.read("ratings_buffer").inputFiles()), bag(store.read("ratings_buffer").filter("batch_id != 'batch_w2'"))
+    jobs.delete_batch(store, "batch_w2")
+    assert set(store.read("ratings_buffer").inputFiles()) == files and bag(store.read("ratings_buffer").filter("batch_id is not null")) == rest
+    rows = spark.createDataFrame([(1, 2, 3.5, 4, None, None)], schemas.BATCH_FILE).withColumn("file_name", F.lit("batch_w2.parquet"))
+    assert jobs.ingest_rows(store, rows, 2, AS_OF).rows.count() == 1
 
 
 def test_export_alerts_csv_file(spark, sf0001):
