@@ -71,3 +71,28 @@ def retraining_flag(alerts: DataFrame, as_of, hours: float = 24) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("fired"))
     return fired.withColumn("recommendation", F.when(F.col("fired") > 0, RETRAIN_NEEDED)
                             .otherwise(NO_ACTION_REQUIRED))
+
+
+def audit_decisions(decisions: DataFrame, alerts: DataFrame, hours: int = LOOKBACK_HOURS, min_alerts: int = MIN_ALERTS,
+                    min_rows: int = MIN_ROWS) -> DataFrame:
+    """Hold every logged decision against the drift checks of the ``hours`` up to it: correct, missed or unneeded.
+
+    Both logs meet day by day: a decision looks up the days that its window
+    touches, so a range of times needs no comparison of all with all.
+    """
+    day = F.expr("interval 1 day")
+    opens = F.col("decision_date") - F.expr(f"interval {int(hours)} hours")
+    windows = decisions.select("id", "decision_date", opens.alias("opens")).withColumn(
+        "day", F.explode(F.sequence(F.to_date("opens"), F.to_date("decision_date"), day)))
+    checks = alerts.select(F.col("id").alias("alert_id"), "alert_date", "drift_score", F.coalesce("alert_triggered", F.lit(False)).alias("fired"),
+                           F.to_date("alert_date").alias("day"))
+    seen = (windows.join(checks, "day").filter("alert_date > opens and alert_date <= decision_date").groupBy("id")
+            .agg(F.count("*").alias("recent_checks"), F.count_if("fired").alias("triggered_alerts"),
+                 F.max(F.when(F.col("fired"), F.struct("alert_date", "alert_id", "drift_score"))).alias("newest")))
+    rows = decisions.join(seen, "id", "left").fillna(0, ["recent_checks", "triggered_alerts"])
+    should = (F.col("triggered_alerts") >= min_alerts) & F.coalesce(F.col("buffer_size") >= min_rows, F.lit(False))
+    did = F.coalesce(F.lower("decision").contains("trigger"), F.lit(False))
+    return rows.select(
+        "id", "decision_date", "decision", "buffer_size", "recent_checks", "triggered_alerts", should.alias("should_retrain"), did.alias("did_retrain"),
+        F.when(should, F.col("newest.drift_score")).alias("expected_score"),
+        F.when(should == did, "correct").when(should, "missed").otherwise("unneeded").alias("verdict"))

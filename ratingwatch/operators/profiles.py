@@ -260,3 +260,35 @@ def system_status(alerts: DataFrame) -> DataFrame:
         F.when(hit, "drift_detected").otherwise("healthy").alias("status"),
         F.col("a.id").alias("alert_id"), F.col("a.feature_name").alias("feature_name"),
         F.col("a.drift_score").alias("drift_score"), F.col("a.alert_date").alias("alert_date"))
+
+
+UNITS = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}
+
+
+def audience_trends(raw: DataFrame) -> DataFrame:
+    """Ratings, active, new and returning users per day, week (from Monday), month, quarter and year.
+
+    Every unit has a row for each period from the first to the last one with
+    ratings, empty ones included.  Rows are reduced to (user, day) once, from
+    which all units are counted.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    rating = clean_value("rating")
+    daily = (raw.filter(is_valid_ts("timestamp")).groupBy("userId", day.alias("day"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count(rating).alias("rated"), F.sum(rating).alias("total")))
+    daily = daily.withColumn("first", F.min("day").over(Window.partitionBy("userId")))
+    starts = F.array(*[F.struct(F.lit(unit).alias("unit"), F.trunc("day", unit).alias("period_start") if unit != "day" else F.col("day").alias("period_start"),
+                                F.trunc("first", unit).alias("joined") if unit != "day" else F.col("first").alias("joined")) for unit in UNITS])
+    users = (daily.select("userId", "n", "rated", "total", F.explode(starts).alias("p"))
+             .groupBy("userId", "p.unit", "p.period_start", "p.joined").agg(*[F.sum(c).alias(c) for c in ("n", "rated", "total")]))
+    periods = users.groupBy("unit", "period_start").agg(
+        F.sum("n").alias("n_ratings"), F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating"), F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("period_start") == F.col("joined")).alias("new_users"))
+    steps = None
+    for unit, length in UNITS.items():
+        own = (periods.filter(F.col("unit") == unit).groupBy("unit").agg(F.min("period_start").alias("a"), F.max("period_start").alias("b"))
+               .select("unit", F.explode(F.sequence("a", "b", F.expr(f"interval {length}"))).alias("period_start")))
+        steps = own if steps is None else steps.unionByName(own)
+    return (steps.join(periods, ["unit", "period_start"], "left").fillna(0, ["n_ratings", "active_users", "new_users"])
+            .select("unit", "period_start", "n_ratings", "mean_rating", "active_users", "new_users",
+                    (F.col("active_users") - F.col("new_users")).alias("returning_users")))

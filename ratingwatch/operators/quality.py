@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,3 +134,38 @@ def sample_check(raw: DataFrame, n: int = 1_000_000) -> DataFrame:
                       F.min("timestamp").alias("sample_first"), F.max("timestamp").alias("sample_last"))
     return full.crossJoin(samp).select("n_full", "n_sample", "full_mean", "sample_mean",
                                        "sample_first", "sample_last")
+
+
+def _usable(lo: float, hi: float) -> Column:
+    return is_valid("rating") & F.col("rating").between(lo, hi)
+
+
+def unusable_rows(buffer: DataFrame, lo: float = RATING_MIN, hi: float = RATING_MAX) -> DataFrame:
+    """Buffer rows without a batch or without a rating in [lo, hi]."""
+    return buffer.filter(F.col("batch_id").isNull() | ~_usable(lo, hi))
+
+
+def one_row_per_rating(buffer: DataFrame, lo: float = RATING_MIN, hi: float = RATING_MAX) -> DataFrame:
+    """Of usable rows with the same user, movie and second, the one that was loaded first, whole.
+
+    An unknown load time counts as latest.  Ties go to the larger rating,
+    then the lower batch id, then the larger prediction (NaN after numbers,
+    null last).  The choice is a plain minimum, so repeats are reduced before
+    the shuffle.
+    """
+    predicted = F.col("predicted_rating")
+    order = F.struct(F.col("ingested_at").isNull().alias("unknown"), "ingested_at", (-F.col("rating")).alias("down"), "batch_id",
+                     F.when(predicted.isNull(), 2).when(F.isnan(predicted), 1).otherwise(0).alias("kind"), (-predicted).alias("less"),
+                     "predicted_rating")
+    best = buffer.filter(F.col("batch_id").isNotNull() & _usable(lo, hi)).groupBy(*KEY).agg(F.min(order).alias("best"))
+    return best.select(*KEY, (-F.col("best.down")).alias("rating"), "best.batch_id", "best.ingested_at", "best.predicted_rating")
+
+
+def rejected_ratings(raw: DataFrame, lo: float = RATING_MIN, hi: float = RATING_MAX) -> DataFrame:
+    """The rows that clean_ratings rejects, each with the first rule that it breaks."""
+    missing = F.lit(False)
+    for c in [*KEY, "rating"]:
+        missing = missing | F.col(c).isNull()
+    rule = (F.when(missing, "missing_value").when(F.isnan("rating"), "rating_not_a_number")
+            .when(~F.col("rating").between(lo, hi), "rating_out_of_range").when(~is_valid_ts("timestamp"), "time_out_of_range"))
+    return raw.withColumn("rule", rule).filter(F.col("rule").isNotNull())

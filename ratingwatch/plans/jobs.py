@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ratingwatch import schemas
 from ratingwatch.functions import as_of_literal
-from ratingwatch.operators import decisions, drift, ingest, logs, ordering, profiles, recommender, scoring
+from ratingwatch.operators import decisions, drift, features, ingest, logs, ordering, profiles, quality, recommender, scoring
 from ratingwatch.schemas import RATING_COLS
 from ratingwatch.session import new_work_dir
 from ratingwatch.sources.files import write_csv
@@ -168,6 +168,34 @@ def delete_batch(store: Store, batch_id: str) -> DataFrame:
     return counts.select(F.lit(batch_id).alias("batch_id"), "buffer_rows_removed", "log_rows_removed")
 
 
+@dataclass
+class RepairResult:
+    rows: DataFrame
+    n_repeats: int
+    n_quarantined: int
+
+
+def repair_buffer(store: Store) -> RepairResult:
+    """Keep each rating of the buffer once, set unusable rows aside and correct the load log's counts.
+
+    What goes aside is stored under the buffer's version, so a retry after a
+    stop writes it again in its place.  A second run changes nothing.
+    """
+    label = f"ratings_buffer-{store.version('ratings_buffer')}"
+    buffer = store.read("ratings_buffer")
+    unusable = store.stage(quality.unusable_rows(buffer).drop("predicted_rating").withColumn("file_name", F.lit(label)))
+    repaired = store.stage(quality.one_row_per_rating(buffer))
+    n_rows, n_unusable, n_kept = buffer.count(), unusable.count(), repaired.count()
+    if n_unusable:
+        store.replace_partitions("quarantine", unusable, staged=True)
+    if n_kept < n_rows:
+        store.replace("ratings_buffer", repaired, staged=True)
+    counts = repaired.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    log = store.read_or_empty("ingestion_metadata").join(counts, "batch_id", "left").withColumn("record_count", F.coalesce("_n", F.lit(0)))
+    store.replace("ingestion_metadata", log.drop("_n"))
+    return RepairResult(repaired, n_rows - n_unusable - n_kept, n_unusable)
+
+
 # ---- scoring ------------------------------------------------------------
 
 @dataclass
@@ -302,6 +330,57 @@ def _retrain(store: Store, as_of, run_dir: str, version: str) -> bool:
     return logged
 
 
+# ---- preparation and replay -----------------------------------------------
+
+def prepare_dataset(raw_ratings: DataFrame, raw_movies: DataFrame, out_dir: str, ratio: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """Clean and split the whole export and write it, what was rejected and the movie features below ``out_dir``.
+
+    Returns the prepared ratings and one row that accounts for every input
+    row: kept, merged (another rating of the same user, movie and second
+    stayed) or rejected.
+    """
+    spark = raw_ratings.sparkSession
+    ordered = ordering.with_positions(quality.clean_ratings(raw_ratings), ["timestamp", "userId", "movieId"])
+    cut = F.floor(F.lit(float(ratio)) * F.col("total").cast("double"))
+    (ordered.select("userId", "movieId", "timestamp", "rating", "rated_at", F.when(F.col("position") < cut, "train").otherwise("test").alias("data_split"))
+     .write.parquet(f"{out_dir}/ratings.parquet"))
+    quality.rejected_ratings(raw_ratings).write.parquet(f"{out_dir}/rejected.parquet")
+    features.genre_pca(raw_movies, 10).write.parquet(f"{out_dir}/movie_features.parquet")
+    prepared = spark.read.parquet(f"{out_dir}/ratings.parquet")
+    n_input, n_kept, n_rejected = raw_ratings.count(), prepared.count(), spark.read.parquet(f"{out_dir}/rejected.parquet").count()
+    return prepared, spark.createDataFrame([(n_input, n_kept, n_input - n_kept - n_rejected, n_rejected)],
+                                           "n_input long, n_kept long, n_merged long, n_rejected long")
+
+
+def replay_weeks(ratings: DataFrame, store: Store, as_of, k: int = 5, min_count: int = drift.MIN_COUNT,
+                 min_rows: int = decisions.MIN_ROWS) -> DataFrame:
+    """Load the test split as k weekly batch files, one after another, and check drift on all data so far after each.
+
+    ``store`` takes the files, the buffer, which must be empty, and the logs.
+    Each file's ratings are counted once and added to a running histogram, so
+    a check reads nothing that was loaded earlier.
+    """
+    spark, rows, so_far = store.spark, [], 0
+    train = ratings.filter(F.col("data_split") == "train").groupBy(F.col("rating").alias("value")).agg(F.count(F.lit(1)).alias("nb"))
+    counts = store.stage(train.withColumn("nc", F.lit(0).cast("long")))
+    write_slices(ratings, f"{store.root}/files", k)
+    if not spark.read.parquet(f"{store.root}/files/{ingest.batch_name(1)}.parquet").take(1):
+        k = 0
+    for i in range(1, k + 1):
+        loaded = ingest_file(store, f"{store.root}/files/{ingest.batch_name(i)}.parquet", as_of)
+        new = loaded.rows.groupBy(F.col("rating").alias("value")).agg(F.count(F.lit(1)).alias("nc")).withColumn("nb", F.lit(0).cast("long"))
+        counts = store.stage(counts.unionByName(new).groupBy("value").agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc")))
+        report = store.stage(drift.report_from_statistics(drift.histogram_statistics(counts), min_count=min_count))
+        checks = store.stage(drift.drift_alert_rows(report, store.read_or_empty("drift_alerts"), as_of))
+        store.append("drift_alerts", checks, staged=True)
+        found = report.first()
+        rows.append((loaded.batch_id, found["n_current"] - so_far, found["n_current"], found["status"], found["ks_statistic"], found["mean_change"],
+                     found["std_change"], found["drift_detected"], found["drift_detected"] and found["n_current"] >= min_rows))
+        so_far = found["n_current"]
+    return spark.createDataFrame(rows, "batch_id string, n_rows long, buffer_rows long, status string, ks_statistic double, mean_change double, "
+                                       "std_change double, drift_detected boolean, retrain boolean")
+
+
 # ---- retention ----------------------------------------------------------
 
 def promote_buffer(store: Store, as_of, clear_only: bool = False) -> DataFrame:

@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingwatch.operators import (decisions, drift, features, ingest, logs, ordering, profiles,
-                                   quality, recommender, scoring, shares)
+from ratingwatch.operators import (decisions, drift, drift_study, features, history, ingest, logs, ordering, profiles,
+                                   quality, recommender, scoring, shares, similarity)
 from ratingwatch.session import apply_settings
 from ratingwatch.sources.store import Store
 
@@ -425,3 +425,42 @@ def most_active(spark, data_dir):
 def incoming_preview(spark, data_dir):
     """What loading each arrived batch file would keep, stamp and set aside."""
     return ingest.incoming_preview(tables(spark, data_dir).read("incoming_ratings"))
+
+
+def audience_trends(spark, data_dir):
+    return profiles.audience_trends(tables(spark, data_dir).read("raw_ratings"))
+
+
+def audit_decisions(spark, data_dir):
+    t = tables(spark, data_dir)
+    return decisions.audit_decisions(t.read("retraining_decisions"), t.read("drift_alerts"))
+
+
+def drift_false_alarms(spark, data_dir):
+    return drift_study.drift_false_alarms(_train(tables(spark, data_dir)))
+
+
+def explain_drift(spark, data_dir):
+    t = tables(spark, data_dir)
+    return drift_study.explain_drift(_train(t), t.read("ratings_buffer"))
+
+
+def behaviour_drift(spark, data_dir):
+    t = tables(spark, data_dir)
+    return drift_study.behaviour_drift(_train(t), t.read("ratings_buffer"), t.read("raw_movies"))
+
+
+def similar_movies(spark, data_dir):
+    t = tables(spark, data_dir)
+    return similarity.similar_movies(t.read("ratings"), t.read("ratings_buffer"), t.read("raw_movies"))
+
+
+def explain_recommendations(spark, data_dir):
+    t = tables(spark, data_dir)
+    given = t.read("ratings"), t.read("ratings_buffer"), t.read("raw_movies")
+    return similarity.explain_recommendations(t.stage(recommender.recommend_top_k(*given)), *given)
+
+
+def training_features(spark, data_dir):
+    t = tables(spark, data_dir)
+    return history.training_features(t.read("ratings"), t.read("ratings_buffer"), t.read("raw_movies"))

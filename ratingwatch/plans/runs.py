@@ -127,6 +127,31 @@ def dashboard_refresh(spark, data_dir):
     return out
 
 
+def repair_buffer(spark, data_dir):
+    return jobs.repair_buffer(work_store(spark, data_dir, "repair_buffer")).rows
+
+
+def prepare_dataset(spark, data_dir):
+    store = work_store(spark, data_dir, "prepare_dataset")
+    return jobs.prepare_dataset(store.read("raw_ratings"), store.read("raw_movies"), f"{store.root}/prepared")[0]
+
+
+def compare_models(spark, data_dir):
+    store = work_store(spark, data_dir, "compare_models")
+    return recommender.compare_models(store.read("ratings"), store.read("ratings_buffer"), f"{store.root}/model")
+
+
+def tune_recommender(spark, data_dir):
+    store = work_store(spark, data_dir, "tune_recommender")
+    return recommender.tune_recommender(store.read("ratings"), f"{store.root}/model")
+
+
+def weekly_simulation(spark, data_dir):
+    """Replay the test split week by week in a store of its own, whose buffer and logs start empty."""
+    ratings = work_store(spark, data_dir, "replay").read("ratings")
+    return jobs.replay_weeks(ratings, Store(spark, new_work_dir(spark, "replay")), LOAD_AS_OF)
+
+
 # ---- streams ------------------------------------------------------------
 
 def stream_ingest(spark, data_dir):

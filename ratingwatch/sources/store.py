@@ -88,6 +88,10 @@ class Store:
         """How often the table has been emptied."""
         return self._record(self.root, name)["generation"]
 
+    def version(self, name: str) -> int:
+        """A number that grows whenever the table is replaced or a partition is dropped."""
+        return self._record(self.root, name).get("number", 0)
+
     def _read_at(self, folder: str, name: str) -> DataFrame | None:
         record = self._record(folder, name)
         path = f"{folder}/{record['folder']}"
