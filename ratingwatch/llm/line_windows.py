@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ratingwatch.llm.work import join_spread, stored
+
 # Repeated passages of PASSAGE words are always found: each stretch of that length holds a window of RUN words that is compared.
 PASSAGE, RUN = 50, 25
 WHITE = b" \t\x0b\f\r"
@@ -119,23 +121,29 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 3) -> Dat
     ``n_lines`` and ``n_removed`` (lines that went as a whole), which replace
     columns of these names.  Null and empty texts stay as they are.  Rows that
     repeat both key and text count as one document and get the same result.
+
+    A window that very many documents share is looked up in parts, so its
+    copies are spread over tasks.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), F.col(f"`{key}`").alias("key"),
-                       F.col(f"`{text}`").alias("text")).withColumn("mark", F.xxhash64("text"))
-    names = ["hash", "check", "start", "end"]
+                       F.col(f"`{text}`").alias("text")).withColumn("mark", F.shiftright(F.xxhash64("text"), 32))
+    names = ["place", "hash", "check", "end"]
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, *found = windows_of(batch["text"].cast(pa.binary()).to_pylist(), window)
-            owner = pa.array(owner)
-            yield pa.RecordBatch.from_arrays([batch["key"].take(owner), batch["mark"].take(owner), *map(pa.array, found)], names=["key", "mark", *names])
+            owner, whole, check, start, end = windows_of(batch["text"].cast(pa.binary()).to_pylist(), window)
+            mark = batch["mark"].fill_null(0).to_numpy()[owner]
+            found = [mark << 32 | start, whole, check, end]
+            yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(owner)), *map(pa.array, found)], names=["key", *names])
 
-    told = StructType([StructField("key", rows.schema["key"].dataType), *(StructField(name, LongType()) for name in ["mark", *names])])
+    # ``place`` holds the text's mark and, in its lower half, the window's first word.
+    told = StructType([StructField("key", rows.schema["key"].dataType), *(StructField(name, LongType()) for name in names)])
     windows = rows.select("key", "mark", "text").mapInArrow(tell, told)
-    place = F.struct("key", "mark", "start")
-    first = windows.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = windows.join(first, ["hash", "check"]).where(place > F.col("first"))
-    covered = (later.groupBy("key", "mark").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    place = F.struct("key", "place")
+    first = windows.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = join_spread(windows, stored(first, "repeated"), ["hash", "check"], ["key", "place"]).where(place > F.col("first"))
+    start = F.col("place").bitwiseAND(F.lit(2**32 - 1))
+    covered = (later.groupBy("key", F.shiftright("place", 32).alias("mark")).agg(F.collect_set(F.struct(start.alias("start"), "end")).alias("runs"))
                .select(F.col("key").alias("_key"), F.col("mark").alias("_mark"), "runs"))
     found = rows.join(covered, F.col("key").eqNullSafe(F.col("_key")) & (F.col("mark") == F.col("_mark")), "left")
 

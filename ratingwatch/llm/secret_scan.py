@@ -43,12 +43,16 @@ RANDOM_CLASSES = (
     RandomClass("random_hex", r"(?<![A-Za-z0-9+/_=-])(?:[0-9a-f]{24,}|[0-9A-F]{24,})(?![A-Za-z0-9+/_=-])", 24, 3.0),
     RandomClass("random_base64", r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Z0-9+/_=-]*[a-z])"
                 r"[A-Za-z0-9+/_=-]{24,}", 24, 3.9),
+    # Letters of one case with three digits or more; a letter after f tells them from hex.
+    RandomClass("random_lower", r"(?<![A-Za-z0-9+/_=-])(?=[a-f0-9+/_=-]*[g-z])(?=(?:[a-z+/_=-]*[0-9]){3})[a-z0-9+/_=-]{24,}(?![A-Z])", 24, 3.8),
+    RandomClass("random_upper", r"(?<![A-Za-z0-9+/_=-])(?=[A-F0-9+/_=-]*[G-Z])(?=(?:[A-Z+/_=-]*[0-9]){3})[A-Z0-9+/_=-]{24,}(?![a-z])", 24, 3.8),
 )
-# Harmless strings: UUIDs, placeholders, alphabets and paths of plain words, capitals only in front, digits only in the last one.
+# Parts of a string, between separators, that hold such a word or run don't count.
+PLACEHOLDER, SEPARATOR = r"(?i)example|sample|placeholder|changeme|dummy|0123456789|abcdefgh", r"[+/_=-]"
+# Harmless strings: UUIDs and paths of plain words, capitals only in front, digits only in the last one.
 # No group repeats without a bound, as the engine would recurse once a repeat and overflow its stack on long texts.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|placeholder|changeme|dummy|0123456789|abcdefgh",
     r"^(?!.*(?:[/_-]{2}|[A-Za-z0-9][A-Z]))/?[A-Za-z][A-Za-z/_-]*[/_-][A-Za-z0-9]+$",
 )
 # Matches that are placed together.
@@ -139,7 +143,11 @@ def _long_enough(found: Column, form: Form) -> Column:
 
 
 def _random(found: Column, kind: RandomClass, allowed: Sequence[str]) -> Column:
-    return F.filter(found, lambda m: ~_any(m["found"], allowed) & (window_entropy(m["found"], kind.window) >= kind.bits))
+    def counted(text: Column) -> Column:
+        parts = F.filter(F.split(text, SEPARATOR), lambda part: ~part.rlike(PLACEHOLDER))
+        return F.when(text.rlike(PLACEHOLDER), F.array_join(parts, "")).otherwise(text)
+
+    return F.filter(found, lambda m: ~_any(m["found"], allowed) & (window_entropy(counted(m["found"]), kind.window) >= kind.bits))
 
 
 def _any(text: Column, patterns: Sequence[str]) -> Column:

@@ -70,9 +70,13 @@ def _slots(spark, quotas: list[int]) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: Sequence[float], share: float,
-                most: float = 2.0, block_tokens: int = 128) -> DataFrame:
+                most: float = 2.0, block_tokens: int = 128, each_repeat: bool = False) -> DataFrame:
     """Plan the mix: one row per document with what the mix takes of it.
 
+    With ``each_repeat``, one row per time that a document is taken instead:
+    key, size, repeat (from 0), taken and first_slot; the order of the slots
+    is that of the mix.
+
     Returns key, size, source_size, target (of its source), taken (tokens,
     repeats counted) and first_slot (the first slot it appears in, null when
     it isn't taken).  Sources, in code-point order with null last, get the
@@ -104,11 +108,13 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
     pieces = (lined.where("size > 0").select("copy", "source", "size", "goal", "start", "source_size", F.explode(repeats).alias("repeat"))
               .withColumn("start", F.col("start") + F.col("repeat") * F.col("source_size"))
               .withColumn("end", F.least(F.col("start") + F.col("size"), "goal")).where("start < end")
-              .select("copy", "source", "start", "end",
+              .select("copy", "source", "start", "end", "repeat",
                       F.explode(F.sequence(F.expr(f"start div {block_tokens}"), F.expr(f"(end - 1) div {block_tokens}"))).alias("n"))
               .withColumn("tokens", F.least("end", (F.col("n") + 1) * block_tokens) - F.greatest("start", F.col("n") * block_tokens)))
-    taken = (pieces.join(_slots(spark, quotas), ["source", "n"]).groupBy("copy")
+    taken = (pieces.join(_slots(spark, quotas), ["source", "n"]).groupBy("copy", *["repeat"] * each_repeat)
              .agg(F.sum("tokens").alias("taken"), F.min("slot").alias("first_slot")))
+    if each_repeat:
+        return lined.join(taken, "copy").select(F.col("key").alias(key), "size", "repeat", "taken", "first_slot")
     return (lined.join(taken, "copy", "left")
             .select(F.col("key").alias(key), "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"))

@@ -20,6 +20,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingwatch.llm.work import join_spread, stored
+
 INDEX = "archive string, offset long, length long, record_id long, url string, digest string, record_type string"
 RECORD = ("record_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, "
           "payload binary")
@@ -82,8 +84,9 @@ def write_archives(pages: DataFrame, folder: str, record_id: str, url: str, payl
     rows = pages.select(F.col(record_id).cast("long").alias("record_id"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.col(payload), F.lit("")).cast("binary").alias("payload")).withColumn("sha", F.sha1("payload"))
     first = (rows.where(F.length("payload") >= least).groupBy("sha")
-             .agg(F.max("record_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").select("sha", "first"))
-    rows = rows.join(first, "sha", "left").select(
+             .agg(F.max("record_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    # Pages with a very frequent payload are spread over tasks.
+    rows = join_spread(rows, stored(first, "copies"), ["sha"], ["record_id", "url"], "left").select(
         "record_id", "url", "payload", F.when(F.col("record_id") != F.col("first"), F.col("first")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

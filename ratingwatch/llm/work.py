@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingwatch.session import new_work_dir
 
@@ -18,6 +19,26 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+# A key with more than this share of all counted rows (one in so many) is spread, so no more than so many keys are.
+SHARES = 1000
+
+
+def join_spread(rows: DataFrame, found: DataFrame, keys: list[str], by: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``found``, which has one row per combination of ``keys`` and says in ``n`` how many rows have it.
+
+    Rows of a frequent key are divided into parts by the columns ``by``, and
+    its row in ``found`` is repeated for each part, so no task gets them all.
+    ``found`` is read several times and should be stored.  ``n`` isn't
+    returned.
+    """
+    total = found.agg(F.sum("n")).first()[0] or 1
+    found = found.withColumn("_parts", F.expr(f"1 + n * {SHARES} div {total}")).drop("n")
+    often = F.broadcast(found.where("_parts > 1").select(*keys, "_parts"))
+    rows = rows.join(often, keys, "left").withColumn("_part", F.coalesce(F.pmod(F.xxhash64(*by), "_parts"), F.lit(0))).drop("_parts")
+    spread = found.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
+    return rows.join(spread, [*keys, "_part"], how).drop("_part")
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Let Python steps take texts in batches of about 8 MB, as 10,000 long texts may not fit a worker's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")

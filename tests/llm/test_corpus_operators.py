@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratingwatch.llm import (
     byte_bpe, line_quality, line_windows, one_bit_search, secret_scan, shards, shingle_join, source_mix, token_files, warc)
 from ratingwatch.llm.queries import n_words, rank_file
+from ratingwatch.llm.work import join_spread
 from ratingwatch.session import new_work_dir
 
 DOC = "doc_id long, text string, lang string, source string, size long, shard string"
@@ -64,6 +65,25 @@ def test_secret_forms_match_plain_search(spark):
     assert not any(r["found"] for r in paths.select(secret_scan.find_secrets(F.col("text")).alias("found")).collect())
 
 
+def test_random_keys_of_one_case_and_behind_placeholders_are_found(spark):
+    # Invented credentials, then harmless strings.
+    draw = random.Random(8)
+    lower, upper = ("".join(draw.choices(letters + "0123456789", k=40)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    mixed = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=40))
+    texts = [f"key {lower}", f"key {upper} end", f"example-{mixed}", f"EXAMPLE_{upper}", "example-sample-placeholder-Changeme1-dummy-example",
+             "a-long-file-name-of-plain-words-2024", "AN_ORDINARY_CONSTANT_NAME_WITH_WORDS", "chapter-1-section-2-part-3-of-the-manual", "word" * 20]
+    rows = make_docs(spark, texts).orderBy("doc_id").select(secret_scan.find_secrets(F.col("text")).alias("found")).collect()
+    assert [[s["kind"] for s in r["found"]] for r in rows] == [["random_lower"], ["random_upper"], ["random_base64"], ["random_upper"], [], [], [], [], []]
+
+
+def test_frequent_keys_are_joined_in_parts(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("k"))
+    found = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("k < 2500")
+    for how, size in (("inner", 2500), ("left", 3000)):
+        got = join_spread(rows, found, ["k"], ["id"], how).collect()
+        assert len(got) == size and all(r["first"] == (r["k"] if r["k"] < 2500 else None) for r in got)
+
+
 def test_window_entropy_matches_counting(spark):
     texts = ["ab" * 20, "abcdefghijklmnopqrstuvwx" * 2, "a" * 30, "x1y2z3" * 5 + "aaaa"]
     for text, got in make_docs(spark, texts).select("text", secret_scan.window_entropy(F.col("text"), 24)).collect():
@@ -211,3 +231,17 @@ def test_mix_meets_its_targets(spark):
     assert len(rows) == 300 and all(abs(t - target) <= 1 for target, t in taken.items())
     assert sum(taken) == pytest.approx(1.5 * sum(r["size"] for r in rows))
     assert source_mix.mix_sources(docs.limit(0), "doc_id", "source", F.lit(1), (1,), 1.5).count() == 0
+
+
+def test_mix_keeps_to_its_targets_in_any_stretch(spark):
+    docs = make_docs(spark, [words(random.Random(i).randint(50, 150), i) for i in range(600)])
+    plan = lambda **more: source_mix.mix_sources(docs, "doc_id", "source", n_words(F.col("text")), (5, 2, 1), 1.0, block_tokens=16, **more)
+    whole = {r["doc_id"]: r["taken"] for r in plan().collect()}
+    rows = plan(each_repeat=True).orderBy("first_slot").collect()
+    taken = defaultdict(int)
+    for r in rows:
+        taken[r["doc_id"]] += r["taken"]
+    assert taken == {k: n for k, n in whole.items() if n}
+    share = lambda part: sum(r["taken"] for r in part if r["doc_id"] % 3 == 0) / sum(r["taken"] for r in part)
+    thirds = [share(rows[i:i + 150]) for i in range(0, len(rows) - 150, 150)]
+    assert all(abs(s - share(rows)) < 0.12 for s in thirds)
