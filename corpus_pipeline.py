@@ -41,13 +41,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources, weighted 5 : 2 : 1 in turn, make up one and a half times the corpus.
 
-    A document that the mix takes in part is taken whole.
+    The rows come in the order of the mix, so any long stretch of them is close to the targets.  A document that
+    is taken in part is taken whole; a repeat only if half of it or more is.
     """
-    plan = source_mix.mix_sources(docs, "doc_id", "source", n_words(F.col("text")), weights=(5, 2, 1), share=1.5)
-    copies = (plan.where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max(F.greatest(F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))).alias("_copies")))
+    plan = source_mix.mix_sources(docs, "doc_id", "source", n_words(F.col("text")), weights=(5, 2, 1), share=1.5, each_repeat=True)
+    copies = (plan.where("repeat = 0 or 2 * taken >= size").groupBy(F.col("doc_id").alias("_id"), "repeat")
+              .agg(F.min("first_slot").alias("_slot")).drop("repeat"))
     return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
+            .repartitionByRange("_slot").sortWithinPartitions("_slot").select(docs.columns))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
