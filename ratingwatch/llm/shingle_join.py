@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingwatch.llm.components import connected_components
-from ratingwatch.llm.work import stored
+from ratingwatch.llm.work import join_spread, stored
 
 # A searched block holds sets of about BLOCK shingles in all.
 BLOCK = 1 << 20
@@ -56,6 +56,10 @@ def _sketches(words: int, percent: int):
     The prefix holds all but the needed overlap, plus a tenth of the set and
     one: partners then share at least a tenth of the smaller set, and one,
     of their prefixes.
+
+    Two sets of a batch are enough to show the rest of the corpus that a hash
+    is shared.  The batch's further sets with it have the hash as their key
+    and stand elsewhere, so a hash that very many sets hold stays small.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,11 +76,15 @@ def _sketches(words: int, percent: int):
             # A document's row has its key for a hash, which spreads these rows.
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(marks, pa.int64()), batch["key"], pa.array(sizes, pa.int64())],
                                              names=["hash", "mark", "key", "n"])
-            for at in range(0, len(hashes), 500):
-                flat = np.concatenate(hashes[at:at + 500])
-                none = pa.nulls(len(flat), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(np.concatenate(owners[at:at + 500])), none, none],
-                                                 names=["hash", "mark", "key", "n"])
+            if hashes:
+                flat, owner = np.concatenate(hashes), np.concatenate(owners)
+                by = np.argsort(flat, kind="stable")
+                flat, owner = flat[by], owner[by]
+                # The same hash two rows before: this is at least the third set with it.
+                further = np.concatenate([np.zeros(min(2, len(flat)), bool), flat[2:] == flat[:-2]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.where(further, flat ^ owner, flat)), pa.array(owner), pa.array(flat, mask=~further), pa.nulls(len(flat), pa.int64())],
+                    names=["hash", "mark", "key", "n"])
 
     return run
 
@@ -150,7 +158,9 @@ def link_documents(docs: DataFrame, key: str, text: str, words: int = 5, percent
     counted = stored(
         rows.mapInArrow(_sketches(words, percent), SKETCH)
         .withColumn("shared", F.min("mark").over(alike) != F.max("mark").over(alike))
-        .where("n is not null or shared").select("hash", "mark", "key", "n"), "sketches")
+        .where("n is not null or key is not null or shared")
+        .select(F.expr("if(n is null, coalesce(key, hash), null)").alias("hash"), "mark", F.expr("if(n is null, null, key)").alias("key"), "n"),
+        "sketches")
     members = counted.where("n is not null").select("key", "n", "mark")
 
     # Sets that share enough of their prefix to have a partner.
@@ -161,19 +171,19 @@ def link_documents(docs: DataFrame, key: str, text: str, words: int = 5, percent
 
     # Among these, a partner shares one of the rarest shingles: all but the needed overlap, and one.
     each = sets.select("mark", F.explode("set").alias("hash"))
-    common = each.groupBy("hash").agg(F.count("*").alias("many")).where("many > 1")
+    common = stored(each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").withColumn("many", F.col("n")), "common")
     needed = F.ceil(percent * F.col("n") / 100)
-    rare = (each.join(common, "hash").groupBy("mark").agg(F.sort_array(F.collect_list(F.struct("many", "hash"))).alias("found"))
+    rare = (join_spread(each, common, ["hash"], ["mark"]).groupBy("mark").agg(F.sort_array(F.collect_list(F.struct("many", "hash"))).alias("found"))
             .join(sets.select("mark", F.size("set").alias("n")), "mark").where(F.size("found") >= needed)
             .select("mark", F.explode(F.slice("found", F.lit(1), (F.size("found") - needed + 1).cast("int"))["hash"]).alias("hash")))
     rare = stored(rare, "rare")
-    leads = rare.groupBy("hash").agg(F.min("mark").alias("lead"))
-    groups = connected_components(rare.join(leads, "hash").select(F.col("mark").alias("a"), F.col("lead").alias("b")))
+    leads = stored(rare.groupBy("hash").agg(F.min("mark").alias("lead"), F.count("*").alias("n")).where("n > 1"), "leads")
+    groups = connected_components(join_spread(rare, leads, ["hash"], ["mark"]).select(F.col("mark").alias("a"), F.col("lead").alias("b")))
     placed = sets.join(groups, sets["mark"] == groups["id"]).select(F.col("root").alias("group"), "mark", "set")
-    blocks = placed.groupBy("group").agg(F.ceil(F.sum(F.size("set")) / BLOCK).alias("blocks"))
+    blocks = stored(placed.groupBy("group").agg(F.ceil(F.sum(F.size("set")) / BLOCK).alias("blocks"), F.count("*").alias("n")), "blocks")
 
     # Each pair of a group's blocks is searched by one task.
-    pairs = (placed.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("mark"), "blocks"))
+    pairs = (join_spread(placed, blocks, ["group"], ["mark"]).withColumn("own", F.pmod(F.xxhash64("mark"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .where("blocks = 1 or own != other")
              .select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "mark", "set"))
@@ -185,7 +195,8 @@ def link_documents(docs: DataFrame, key: str, text: str, words: int = 5, percent
 
     linked = connected_components(pairs.groupBy("group", "i", "j").applyInArrow(solve, "a long, b long"))
     whole = members.join(linked, members["mark"] == linked["id"], "left").select("key", "n", F.coalesce("root", "mark").alias("root"))
-    smallest = whole.where("root is not null").groupBy("root").agg(F.min("key").alias("smallest"))
-    return whole.join(smallest, "root", "left").select(
+    smallest = stored(whole.where("root is not null").groupBy("root").agg(F.min("key").alias("smallest"), F.count("*").alias("n"))
+                      .where("n > 1"), "smallest")
+    return join_spread(whole, smallest, ["root"], ["key"], "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("key").isNotNull(), F.coalesce("smallest", "key")).alias("component_id"))

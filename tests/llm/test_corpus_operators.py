@@ -180,6 +180,24 @@ def test_permutation_and_token_files(spark):
     assert in_order[:len(expected)].tolist() == expected and set(in_order[len(expected):].tolist()) <= {50256}
 
 
+def check_links(spark, texts, parts=None):
+    """Compare the linked documents with a comparison of all pairs."""
+    sets = []
+    for t in texts:
+        w = re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split()
+        sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    root = list(range(len(sets)))
+    links = [(i, j) for i, j in itertools.combinations(range(len(sets)), 2)
+             if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    for _ in sets:
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    docs = make_docs(spark, texts)
+    docs = docs.repartition(parts) if parts else docs
+    rows = shingle_join.link_documents(docs, "doc_id", "text").collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
 def test_linked_documents_match_pairwise_comparison(spark):
     draw, texts = random.Random(5), [None, "", "one", "ONE", "two words", "  \n"]
     for base in range(12):
@@ -189,17 +207,16 @@ def test_linked_documents_match_pairwise_comparison(spark):
             for _ in range(draw.randint(0, 3)):
                 copy[draw.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
-    sets = []
-    for t in texts:
-        w = re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split()
-        sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    root = list(range(len(sets)))
-    for _ in sets:
-        for i, j in itertools.combinations(range(len(sets)), 2):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                root[i] = root[j] = min(root[i], root[j])
-    rows = shingle_join.link_documents(make_docs(spark, texts), "doc_id", "text").collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    check_links(spark, texts)
+
+
+def test_a_passage_in_very_many_documents_hides_no_link(spark):
+    shared, texts = words(60, 0), []
+    for base in range(1, 60):
+        own = words(40, base)
+        texts += [f"{shared} {own}", f"{shared} {own} end", *[shared] * (base % 3)]
+    check_links(spark, texts)
+    check_links(spark, texts, parts=5)
 
 
 def test_repeated_passages_go_but_first_ones_stay(spark):
