@@ -79,9 +79,9 @@ def _sketches(words: int, percent: int):
             if hashes:
                 flat, owner = np.concatenate(hashes), np.concatenate(owners)
                 by = np.argsort(flat, kind="stable")
-                flat, owner = flat[by], owner[by]
-                # The same hash two rows before: this is at least the third set with it.
-                further = np.concatenate([np.zeros(min(2, len(flat)), bool), flat[2:] == flat[:-2]])
+                # The same hash two places before: this is at least the third set with it.
+                further = np.zeros(len(flat), bool)
+                further[by[2:]] = flat[by[2:]] == flat[by[:-2]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.where(further, flat ^ owner, flat)), pa.array(owner), pa.array(flat, mask=~further), pa.nulls(len(flat), pa.int64())],
                     names=["hash", "mark", "key", "n"])
