@@ -94,13 +94,15 @@ def score_batch(buffer: DataFrame, replies: DataFrame, batch_ids: list[str],
     preds = reply_predictions(replies, batch_ids).withColumnRenamed("prediction", "_reply")
     rows = (buffer.filter(F.col("batch_id").isin(batch_ids)).select("batch_id", "userId", "movieId", "rating")
             .join(preds, ["batch_id", "userId", "movieId"], "left"))
-    return batch_metrics(rows, expected_mae, expected_rmse, tol)
+    return batch_metrics(rows, batch_ids, expected_mae, expected_rmse, tol)
 
 
-def batch_metrics(rows: DataFrame, expected_mae: float = EXPECTED_MAE,
+def batch_metrics(rows: DataFrame, batch_ids: list[str], expected_mae: float = EXPECTED_MAE,
                   expected_rmse: float = EXPECTED_RMSE, tol: float = TOLERANCE) -> DataFrame:
-    """Per batch metrics of rows carrying the reply's prediction in ``_reply``."""
-    errors = prediction_errors(rows, ["batch_id"], predicted="_reply")
+    """Metrics of rows carrying the reply's prediction in ``_reply``: one row per asked batch, with zero counts if it has no rows."""
+    asked = rows.sparkSession.createDataFrame([(b,) for b in sorted(set(batch_ids))], "batch_id string")
+    errors = (asked.join(prediction_errors(rows, ["batch_id"], predicted="_reply"), "batch_id", "left")
+              .fillna(0, ["n_rows", "n_scored", "n_missing"]))
     degr = model_degradation(errors, expected_mae, expected_rmse, tol,
                              keep=["batch_id", "n_rows", "n_scored", "n_missing"])
     return degr.select("batch_id", "n_rows", "n_scored", "n_missing", "mae", "rmse",

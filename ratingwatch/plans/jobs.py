@@ -215,7 +215,7 @@ def score_batches(store: Store, batch_ids: list[str], expected_mae: float = scor
     # metrics (replies only) and the rows written back.
     updated = store.stage(scoring.apply_predictions(
         buffer.filter(F.col("batch_id").isin(batch_ids)), replies, batch_ids))
-    metrics = store.stage(scoring.batch_metrics(updated, expected_mae, expected_rmse, tol))
+    metrics = store.stage(scoring.batch_metrics(updated, batch_ids, expected_mae, expected_rmse, tol))
     n_updated, n_changed = updated.agg(F.count_if("_updated"), F.count_if("_changed")).first()
     rows = updated.drop("_updated", "_changed", "_reply")
     if not n_changed:

@@ -1,9 +1,9 @@
 WITH p AS (SELECT batch_id, user_id, movie_id, max(CASE WHEN rating IS NOT NULL AND NOT isnan(rating) THEN rating END) AS p
            FROM score_replies WHERE batch_id IN ('batch_w6', 'batch_w7', 'batch_w8') GROUP BY batch_id, user_id, movie_id),
-j AS (SELECT r.batch_id, r.rating, p.p, p.p IS NOT NULL AND NOT isnan(p.p) AND r.rating IS NOT NULL AND NOT isnan(r.rating) AS ok
-      FROM ratings_buffer r LEFT JOIN p ON r.batch_id = p.batch_id AND r.userId = p.user_id AND r.movieId = p.movie_id
-      WHERE r.batch_id IN ('batch_w6', 'batch_w7', 'batch_w8')),
-e AS (SELECT batch_id, count(*) AS n_rows, count(*) FILTER (WHERE ok) AS n_scored,
+b AS (SELECT unnest(['batch_w6', 'batch_w7', 'batch_w8']) AS batch_id),
+j AS (SELECT b.batch_id, r.batch_id AS found, r.rating, p.p, p.p IS NOT NULL AND NOT isnan(p.p) AND r.rating IS NOT NULL AND NOT isnan(r.rating) AS ok
+      FROM b LEFT JOIN ratings_buffer r ON r.batch_id = b.batch_id LEFT JOIN p ON r.batch_id = p.batch_id AND r.userId = p.user_id AND r.movieId = p.movie_id),
+e AS (SELECT batch_id, count(found) AS n_rows, count(*) FILTER (WHERE ok) AS n_scored,
              avg(CASE WHEN ok THEN abs(p - rating) END) AS mae, sqrt(avg(CASE WHEN ok THEN (p - rating) * (p - rating) END)) AS rmse
       FROM j GROUP BY batch_id)
 SELECT batch_id, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_scored AS BIGINT) AS n_scored, CAST(n_rows - n_scored AS BIGINT) AS n_missing,

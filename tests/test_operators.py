@@ -393,3 +393,27 @@ def test_split_time_ranges_with_an_empty_split(spark):
     assert rows["test"].n_rows == 0 and rows["test"].earliest is None
     assert rows["train"].latest == dt.datetime(1970, 1, 1, 0, 1, 40)
     assert not rows["train"].train_before_test and not rows["test"].train_before_test
+
+
+def test_rows_without_usable_rating_get_the_mean(spark):
+    # Made-up ratings: user 9 and movie 5 have train rows, but no usable rating.
+    rows = [(u, m, float(1 + (u * m) % 5), 100 + u * 10 + m, "train", AS_OF) for u in range(1, 6) for m in range(1, 5)]
+    rows += [(9, 5, float("nan"), 900, "train", AS_OF), *((u, m, 3.0, 950, "test", AS_OF) for u, m in [(9, 1), (1, 5), (8, 1), (1, 6), (1, 2)])]
+    ratings = spark.createDataFrame(rows, schemas.RATINGS)
+    mean = sum(r[2] for r in rows[:20]) / 20
+    got = {(r.userId, r.movieId): r.predicted_rating for r in recommender.score_pairs(ratings, rank=2).collect()}
+    assert got[9, 1] == pytest.approx(mean) and got[1, 5] == pytest.approx(mean)
+    assert got[8, 1] is None and got[1, 6] is None and got[1, 2] is not None
+    buffer = spark.createDataFrame([(1, 1, 4.0, 999, "batch_w1", AS_OF, None), (7, 1, None, 999, "batch_w1", AS_OF, None)], schemas.RATINGS_BUFFER)
+    movies = spark.createDataFrame([(m, f"t{m}", "Drama") for m in range(1, 8)], schemas.RAW_MOVIES)
+    top = recommender.recommend_top_k(ratings, buffer, movies, k=9, rank=2).collect()
+    usable = [r[2] for r in rows[:20]] + [4.0]
+    assert [(r.movieId, r.score) for r in top if r.userId == 1] == [(5, pytest.approx(sum(usable) / 21, abs=1e-6))]
+    assert sorted(r.movieId for r in top if r.userId == 7) == [2, 3, 4, 5]
+
+
+def test_every_asked_batch_is_measured(spark):
+    buffer = spark.createDataFrame([(1, 1, 4.0, 999, "batch_w1", AS_OF, None)], schemas.RATINGS_BUFFER)
+    replies = spark.createDataFrame([("batch_w1", 1, 1, 3.5)], "batch_id string, user_id long, movie_id long, rating double")
+    rows = [tuple(r)[:5] + (r.degraded,) for r in scoring.score_batch(buffer, replies, ["batch_w2", "batch_w1"]).collect()]
+    assert rows == [("batch_w1", 1, 1, 0, 0.5, False), ("batch_w2", 0, 0, 0, None, False)]
