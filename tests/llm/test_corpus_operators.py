@@ -33,7 +33,7 @@ def words(n, seed):
     return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(n))
 
 
-def test_bpe_matches_the_reference_encoder(spark):
+def test_bpe_matches_tiktoken(spark):
     ranks = rank_file()
     table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines())}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,6 +153,21 @@ def test_neighbours_match_full_search(spark):
         expected = [i for i in np.lexsort((np.arange(len(unit)), -score)) if i != q][:5]
         hits += len(set(expected) & set(got.pop(q)))
     assert hits >= 0.9 * 45 and not got
+    few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 2.0]), (None, [1.0, 0.0])], "vec_id long, embedding array<float>")
+    search = lambda rows: one_bit_search.nearest(rows, "vec_id", "embedding", F.col("vec_id") % 50 == 0, 5).collect()
+    assert [tuple(r)[:3] for r in search(few)] == [(0, 1, 1), (0, 2, 2)] and not search(few.limit(0))
+
+
+def test_only_vectors_within_the_bounds_are_compared():
+    draw = np.random.default_rng(3)
+    centres = draw.standard_normal((50, 64))
+    data = np.repeat(centres, 40, axis=0) + 0.3 * draw.standard_normal((2000, 64))
+    unit = data / np.linalg.norm(data, axis=1)[:, None]
+    codes, own = one_bit_search.encode(unit, 0)
+    estimate, error = one_bit_search.bounds(codes, own, unit[::40], 0, 3.0)
+    assert (np.abs(estimate - unit[::40] @ unit.T) <= error).mean() > 0.99
+    least = np.sort(estimate - error, axis=1)[:, -5, None]
+    assert (estimate + error >= least).mean() < 0.05
 
 
 def test_shards_keep_rows_but_for_the_new_one(spark):
