@@ -113,6 +113,7 @@ STREAM_FILES = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("epoch", T.LongType()),
     T.StructField("ingested_at", T.TimestampNTZType()),
+    T.StructField("paths", T.ArrayType(T.StringType())),
 ])
 
 PROMOTIONS = T.StructType([

@@ -50,8 +50,9 @@ def stream_ingest(spark: SparkSession, source: str, store: Store, checkpoint: st
     """Ingest each arriving batch file once, as ``ingest_batch`` does, at the trigger's time.
 
     The file name comes from the ``file_name`` column when the files carry
-    it, else from the file's path.  Files of one trigger are loaded in
-    batch-number order.
+    it, else from the file's path.  A trigger takes every part file that has
+    arrived and loads each batch file among them whole, once, in batch-number
+    order; of parts that arrive later, the earlier ones are remembered.
     """
     from_path = F.regexp_extract(F.col("_metadata.file_path"), r"(batch_w[0-9]+\.parquet)", 1)
 
@@ -59,30 +60,31 @@ def stream_ingest(spark: SparkSession, source: str, store: Store, checkpoint: st
         return src.select(*[c for c in schemas.INCOMING_RATINGS.fieldNames() if c != "file_name"],
                           F.coalesce(F.col("file_name"), from_path).alias("file_name"), *more)
 
-    arriving = spark.readStream.schema(schemas.INCOMING_RATINGS).option("maxFilesPerTrigger", 1).parquet(source)
-    rows = named(arriving, F.col("_metadata.file_path").alias("path"))
+    arriving = spark.readStream.schema(schemas.INCOMING_RATINGS).parquet(source)
+    rows = named(arriving, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("modified"))
 
     def each(batch: DataFrame, epoch: int) -> None:
         as_of = clock()
-        staged = store.stage(batch)
-        deliveries: dict[str, list[str]] = {}
-        for name, path in staged.select("file_name", "path").distinct().collect():
-            if name:
-                # A folder named like the batch is the delivery; else the file is.
-                inside = re.match(rf"(.*/{re.escape(name)})/", path)
-                deliveries.setdefault(name, []).append(inside[1] if inside else path)
-        names = list(deliveries)
-        done = []
-        for name in sorted(names, key=lambda x: int(_FILE_NAME.search(x).group(1))
-                           if _FILE_NAME.search(x) else 1 << 30):
-            m = _FILE_NAME.search(name)
-            if not m:
+        found = batch.select("file_name", "path", "modified").distinct().collect()
+        loaded = {r["file_name"]: r["paths"] or [] for r in store.read_or_empty("stream_files").collect()}
+        deliveries: dict[int, tuple[str, str, set[str]]] = {}
+        # Of several deliveries of one batch file the latest counts.
+        for name, path, _ in sorted((r for r in found if r["file_name"]), key=lambda r: (r["modified"], r["path"])):
+            number = _FILE_NAME.search(name)
+            if not number:
                 continue
-            n = int(m.group(1))
-            # A delivery may have several part files, of which a trigger sees one: load all that has arrived of it, and nothing else.
-            whole = named(spark.read.schema(schemas.INCOMING_RATINGS).parquet(*deliveries[name]))
+            n, folder = int(number[1]), path.rsplit("/", 1)[0]
+            # A file or folder named like the batch is the delivery; else all parts in the same folder are.
+            inside = re.match(rf"(.*/{re.escape(name)})(/|$)", path)
+            home = inside[1] if inside else folder
+            if n not in deliveries or deliveries[n][:2] != (name, home):
+                deliveries[n] = name, home, set() if inside else {p for p in loaded.get(name, []) if p.rsplit("/", 1)[0] == folder}
+            deliveries[n][2].add(home if inside else path)
+        done = []
+        for n, (name, _, paths) in sorted(deliveries.items()):
+            whole = named(spark.read.schema(schemas.INCOMING_RATINGS).parquet(*sorted(paths)))
             jobs.ingest_rows(store, whole.filter(F.col("file_name") == name), n, as_of)
-            done.append((name, f"batch_w{n}", int(epoch), as_of))
+            done.append((name, f"batch_w{n}", int(epoch), as_of, sorted(paths)))
         if done:
             store.replace_partitions("stream_files", spark.createDataFrame(done, schemas.STREAM_FILES))
 

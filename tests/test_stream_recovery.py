@@ -36,6 +36,22 @@ def test_delivery_in_parts_is_loaded_whole(spark, sf0001):
     assert streams.ingested_rows(store).count() == rows.count()
 
 
+def test_a_table_of_batch_files_in_parts_is_loaded_whole_and_each_batch_once(spark, sf0001, monkeypatch):
+    store = Store(spark, new_work_dir(spark, "table"), base=sf0001)
+    rows, folder = store.read("incoming_ratings"), new_work_dir(spark, "incoming")
+    loads, load = [], jobs.ingest_rows
+    monkeypatch.setattr(jobs, "ingest_rows", lambda store, rows, n, as_of: loads.append(n) or load(store, rows, n, as_of))
+    first, later = rows.randomSplit([0.7, 0.3], 1)
+    first.repartition(5).write.parquet(folder)
+    streams.stream_ingest(spark, folder, store, f"{store.root}/_ckpt")
+    assert loads == [4, 9, 10]
+    later.write.mode("append").parquet(folder)
+    streams.stream_ingest(spark, folder, store, f"{store.root}/_ckpt")
+    got = streams.ingested_rows(store).groupBy("batch_id").count().collect()
+    whole = Store(spark, new_work_dir(spark, "whole"), base=sf0001)
+    assert {r[0]: r[1] for r in got} == {f"batch_w{n}": jobs.ingest_batch(whole, n, dt.datetime(2024, 7, 25)).rows.count() for n in (4, 9, 10)}
+
+
 def test_corrected_file_clears_its_quarantine(spark, sf0001):
     store = Store(spark, new_work_dir(spark, "corrected"), base=sf0001)
     as_of = dt.datetime(2024, 7, 25)
