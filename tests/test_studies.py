@@ -55,6 +55,20 @@ def test_a_user_who_likes_everything_is_spread_over_block_pairs(spark, monkeypat
     assert seen.value == 55
 
 
+def test_more_movies_do_not_mean_more_pairs_of_blocks(spark, monkeypatch):
+    seen, real = spark.sparkContext.accumulator(0), similarity.count_pairs
+
+    def counted(lists):
+        seen.add(1)
+        return real(lists)
+
+    monkeypatch.setattr(similarity, "BLOCK", 8)
+    monkeypatch.setattr(similarity, "count_pairs", counted)
+    likes = spark.range(640).select(F.lit(1).cast("long").alias("userId"), F.col("id").alias("movieId"))
+    assert similarity.shared_users(likes, 1).count() == 640 * 639
+    assert seen.value == similarity.BLOCKS * (similarity.BLOCKS + 1) // 2
+
+
 def test_reasons_are_the_most_similar_liked_movies(spark):
     rows = [(u, m, 5.0 if (u + m) % 3 else 2.0, u, "train", None) for u in range(30) for m in range(8) if (u * m) % 4 != 1]
     ratings = spark.createDataFrame(rows, schemas.RATINGS)
