@@ -2,34 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratingwatch.operators.profiles import genre_entries
+from ratingwatch.operators.features import genre_list
 from ratingwatch.operators.recommender import valid_ratings
 from ratingwatch.operators.shares import retraining_set
 
-# Seconds whose rows of one user, movie or genre are added up in one task.
-SPAN = 30 * 86400
-
-
-def _earlier(rows: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Per group and timestamp the count ``n``, sum ``total`` and latest time ``last`` of all strictly earlier ones.
-
-    Rows are reduced to one per group and second; a group's months are added
-    up first and give each month its start, so a busy movie is spread over
-    the months.
-    """
-    seconds = rows.groupBy(*group, "timestamp").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).withColumn(
-        "month", F.floor(F.col("timestamp") / SPAN))
-    months = seconds.groupBy(*group, "month").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("timestamp").alias("last"))
-    past = Window.partitionBy(*group).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    starts = months.select(*group, "month", *[f(c).over(past).alias(f"start_{c}") for f, c in ((F.sum, "n"), (F.sum, "total"), (F.max, "last"))])
-    within = Window.partitionBy(*group, "month").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
-    plus = lambda c: F.coalesce(F.sum(c).over(within), F.lit(0)) + F.coalesce(f"start_{c}", F.lit(0))
-    return seconds.join(starts, [*group, "month"]).select(
-        *group, "timestamp", plus("n").alias(f"{name}_n"), plus("total").alias(f"{name}_total"),
-        F.coalesce(F.max("timestamp").over(within), "start_last").alias(f"{name}_last"))
+# Seconds whose rows of one movie are added up in one task.
+SPAN = 365 * 86400
 
 
 def training_features(ratings: DataFrame, buffer: DataFrame, movies: DataFrame) -> DataFrame:
@@ -38,15 +19,38 @@ def training_features(ratings: DataFrame, buffer: DataFrame, movies: DataFrame)
     Rows of the same second don't see each other; repeated rows stay and
     count.  ``genre_mean`` takes each earlier row of the user once per genre
     that its movie shares with this one.  Rows without a time are left out.
+
+    Each rating is sent twice: to its movie's year, where a busy movie is
+    spread over the years and each year is given its start, and to its user.
     """
-    rows = valid_ratings(retraining_set(ratings, buffer)).filter("timestamp is not null").select("userId", "movieId", "timestamp", "rating")
-    each = rows.groupBy("userId", "movieId", "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    genres = each.join(genre_entries(movies).select("movieId", "genre").distinct(), "movieId")
-    shared = (genres.drop("n", "total").join(_earlier(genres, ["userId", "genre"], "genre"), ["userId", "genre", "timestamp"])
-              .groupBy("userId", "movieId", "timestamp").agg(F.try_divide(F.sum("genre_total"), F.sum("genre_n")).alias("genre_mean")))
-    known = (rows.join(_earlier(each, ["userId"], "user"), ["userId", "timestamp"])
-             .join(_earlier(each, ["movieId"], "movie"), ["movieId", "timestamp"])
-             .join(shared, ["userId", "movieId", "timestamp"], "left"))
-    mean = lambda side: F.try_divide(F.col(f"{side}_total"), F.col(f"{side}_n")).alias(f"{side}_mean")
-    return known.select("userId", "movieId", "timestamp", "rating", F.col("user_n").alias("user_count"), mean("user"), F.col("movie_n").alias("movie_count"),
-                        mean("movie"), "genre_mean", (F.col("timestamp") - F.col("user_last")).alias("seconds_since_last"))
+    rows = (valid_ratings(retraining_set(ratings, buffer)).filter("timestamp is not null")
+            .select("userId", "movieId", "timestamp", "rating", F.floor(F.col("timestamp") / SPAN).alias("year")))
+    years = rows.groupBy("movieId", "year").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    past = Window.partitionBy("movieId").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (years.select("movieId", "year", F.sum("n").over(past).alias("start_n"), F.sum("total").over(past).alias("start_total"))
+              .join(movies.select("movieId", "genres"), "movieId", "left"))
+
+    def earlier(*group: str) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+
+    def plus(column: Column, start: str) -> Column:
+        return F.coalesce(column.over(earlier("movieId", "year")), F.lit(0)) + F.coalesce(start, F.lit(0))
+
+    of_movie = rows.join(starts, ["movieId", "year"]).select(
+        "userId", "movieId", "timestamp", "rating", "genres", plus(F.count(F.lit(1)), "start_n").alias("movie_count"),
+        plus(F.sum("rating"), "start_total").alias("movie_total"))
+    known = ["userId", "movieId", "timestamp", "rating", "user_count", "user_mean", "movie_count", "movie_mean", "seconds_since_last"]
+    user = earlier("userId")
+    of_user = of_movie.repartition("userId").select(
+        "userId", "movieId", "timestamp", "rating", "genres", F.count(F.lit(1)).over(user).alias("user_count"), F.avg("rating").over(user).alias("user_mean"),
+        "movie_count", F.try_divide("movie_total", "movie_count").alias("movie_mean"),
+        (F.col("timestamp") - F.max("timestamp").over(user)).alias("seconds_since_last"))
+    # Equal rows have equal features, so they are told apart only by their number.
+    once = of_user.groupBy(*known, "genres").agg(F.count(F.lit(1)).alias("copies"))
+    genre = earlier("userId", "genre")
+    each = once.select(*known, "copies", F.explode_outer(genre_list()).alias("genre")).select(
+        *known, "copies", *[F.when(F.col("genre").isNotNull(), f.over(genre)).alias(c)
+                            for f, c in ((F.sum("copies"), "genre_n"), (F.sum(F.col("rating") * F.col("copies")), "genre_total"))])
+    return (each.groupBy(*known, "copies").agg(F.try_divide(F.sum("genre_total"), F.sum("genre_n")).alias("genre_mean"))
+            .select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+            .select("userId", "movieId", "timestamp", "rating", "user_count", "user_mean", "movie_count", "movie_mean", "genre_mean", "seconds_since_last"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingwatch import schemas
-from ratingwatch.operators import decisions, drift, drift_study, quality, recommender, similarity
+from ratingwatch.operators import decisions, drift, drift_study, history, quality, recommender, similarity
 from ratingwatch.operators.ordering import with_positions
 from ratingwatch.plans import jobs, runs
 from ratingwatch.session import new_work_dir
@@ -198,3 +198,13 @@ def test_replay_needs_its_files_and_keeps_the_stored_tables(spark, sf0001, monke
     monkeypatch.setattr(jobs, "write_slices", lambda rows, folder, k: write(rows, folder, k, keep=[1, 2]))
     with pytest.raises(FileNotFoundError):
         jobs.replay_weeks(ratings, Store(spark, new_work_dir(spark, "replay")), AS_OF)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_features_send_each_rating_to_its_movie_and_its_user_only(spark, sf0001):
+    store = Store(spark, sf0001)
+    plan = _plan(history.training_features(store.read("ratings"), store.read("ratings_buffer"), store.read("raw_movies")))
+    assert plan.count("Exchange hashpartitioning(userId") == 1 and plan.count("Exchange") <= 6
