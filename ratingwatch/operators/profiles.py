@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingwatch.functions import (as_of_literal, batch_no, clean_value, epoch_to_ntz,
@@ -269,21 +269,26 @@ def audience_trends(raw: DataFrame) -> DataFrame:
     """Ratings, active, new and returning users per day, week (from Monday), month, quarter and year.
 
     Every unit has a row for each period from the first to the last one with
-    ratings, empty ones included.  Rows are reduced to (user, day) once, from
-    which all units are counted.
+    ratings, empty ones included.  Rows are reduced to (user, day) once.  A
+    user counts for a period on their first day in it, the one whose previous
+    day lies in another period, so all units are added up from one row per day.
     """
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
     rating = clean_value("rating")
     daily = (raw.filter(is_valid_ts("timestamp")).groupBy("userId", day.alias("day"))
-             .agg(F.count(F.lit(1)).alias("n"), F.count(rating).alias("rated"), F.sum(rating).alias("total")))
-    daily = daily.withColumn("first", F.min("day").over(Window.partitionBy("userId")))
-    starts = F.array(*[F.struct(F.lit(unit).alias("unit"), F.trunc("day", unit).alias("period_start") if unit != "day" else F.col("day").alias("period_start"),
-                                F.trunc("first", unit).alias("joined") if unit != "day" else F.col("first").alias("joined")) for unit in UNITS])
-    users = (daily.select("userId", "n", "rated", "total", F.explode(starts).alias("p"))
-             .groupBy("userId", "p.unit", "p.period_start", "p.joined").agg(*[F.sum(c).alias(c) for c in ("n", "rated", "total")]))
-    periods = users.groupBy("unit", "period_start").agg(
-        F.sum("n").alias("n_ratings"), F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating"), F.count(F.lit(1)).alias("active_users"),
-        F.count_if(F.col("period_start") == F.col("joined")).alias("new_users"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count(rating).alias("rated"), F.sum(rating).alias("total"))
+             .withColumn("before", F.lag("day").over(Window.partitionBy("userId").orderBy("day"))))
+
+    def start(unit: str, column: str) -> Column:
+        return F.col(column) if unit == "day" else F.trunc(column, unit)
+
+    days = daily.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("n", "rated", "total")], F.count_if(F.col("before").isNull()).alias("new"),
+                                    *[F.count_if(~start(unit, "day").eqNullSafe(start(unit, "before"))).alias(unit + "_users") for unit in UNITS])
+    starts = F.explode(F.array(*[F.struct(F.lit(unit).alias("unit"), start(unit, "day").alias("period_start"), F.col(unit + "_users").alias("active"))
+                                 for unit in UNITS]))
+    periods = days.select("n", "rated", "total", "new", starts.alias("p")).groupBy("p.unit", "p.period_start").agg(
+        F.sum("n").alias("n_ratings"), F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating"),
+        F.sum("p.active").alias("active_users"), F.sum("new").alias("new_users"))
     steps = None
     for unit, length in UNITS.items():
         own = (periods.filter(F.col("unit") == unit).groupBy("unit").agg(F.min("period_start").alias("a"), F.max("period_start").alias("b"))

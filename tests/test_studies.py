@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingwatch import schemas
-from ratingwatch.operators import decisions, drift, drift_study, history, quality, recommender, similarity
+from ratingwatch.operators import decisions, drift, drift_study, history, profiles, quality, recommender, similarity
 from ratingwatch.operators.ordering import with_positions
 from ratingwatch.plans import jobs, runs
 from ratingwatch.session import new_work_dir
@@ -208,3 +208,8 @@ def test_training_features_send_each_rating_to_its_movie_and_its_user_only(spark
     store = Store(spark, sf0001)
     plan = _plan(history.training_features(store.read("ratings"), store.read("ratings_buffer"), store.read("raw_movies")))
     assert plan.count("Exchange hashpartitioning(userId") == 1 and plan.count("Exchange") <= 6
+
+
+def test_audience_trends_hold_one_row_per_user_and_day(spark, sf0001):
+    plan = _plan(profiles.audience_trends(Store(spark, sf0001).read("raw_ratings").filter("userId is not null")))
+    assert "joined" not in plan and "Window" in plan
