@@ -38,6 +38,22 @@ def test_equal_scores_go_to_the_lower_movie(spark, monkeypatch):
         assert [(r["userId"], r["movieId"]) for r in top] == [(u, m) for u, ms in ((2, (1, 4, 5, 6, 7)), (3, (2, 4, 5, 6, 7))) for m in ms]
 
 
+def test_users_and_movies_meet_in_few_blocks(spark, monkeypatch):
+    seen, real = spark.sparkContext.accumulator(0), recommender.best_in_block
+
+    def counted(group, k):
+        seen.add(1)
+        return real(group, k)
+
+    monkeypatch.setattr(recommender, "BLOCK", 4)
+    monkeypatch.setattr(recommender, "best_in_block", counted)
+    # Made-up ratings.
+    rows = [(u, m, 1.0 + (u * m) % 5, 1, "train") for u in range(4) for m in range(200) if (u + m) % 4]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long, data_split string")
+    top = recommender.recommend_top_k(ratings, ratings.where("userId = 1"), ratings.select("movieId").distinct(), k=5, rank=2)
+    assert [r["rank"] for r in top.collect()] == [1, 2, 3, 4, 5] and 0 < seen.value <= 16
+
+
 def test_split_counts_are_exact_with_extra_columns(spark):
     rows = spark.range(200_000).select(
         (F.col("id") % 997).alias("userId"), (F.col("id") % 89).alias("movieId"), (F.col("id") % 10 / 2.0).alias("rating"),
