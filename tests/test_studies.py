@@ -213,3 +213,10 @@ def test_training_features_send_each_rating_to_its_movie_and_its_user_only(spark
 def test_audience_trends_hold_one_row_per_user_and_day(spark, sf0001):
     plan = _plan(profiles.audience_trends(Store(spark, sf0001).read("raw_ratings").filter("userId is not null")))
     assert "joined" not in plan and "Window" in plan
+
+
+def test_biases_are_fitted_once_for_all_settings(spark, sf0001, monkeypatch):
+    fits, fit = [], recommender.fit_biases
+    monkeypatch.setattr(recommender, "fit_biases", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    rows = recommender.tune_recommender(Store(spark, sf0001).read("ratings"), new_work_dir(spark, "tuned"), factors=(2, 3), regularisation=(0.1, 0.2)).collect()
+    assert len(rows) == 4 and len(fits) == 2
