@@ -14,10 +14,16 @@ RATING_MIN, RATING_MAX = 0.5, 5.0
 
 
 def clean_ratings(raw: DataFrame, lo: float = RATING_MIN, hi: float = RATING_MAX) -> DataFrame:
-    """Complete, in-range rows with a sane time; one row per key holding the largest rating."""
+    """Complete, in-range rows with a sane time; one row per key holding the largest rating.
+
+    Keys seldom repeat, so rows are dealt out by key before they are grouped:
+    a task then holds the keys of one shuffle partition, however much of the
+    table it reads.
+    """
     ok = (F.col("userId").isNotNull() & F.col("movieId").isNotNull() & is_valid("rating")
           & F.col("rating").between(lo, hi) & is_valid_ts("timestamp"))
-    return (raw.filter(ok).groupBy(*KEY).agg(F.max("rating").alias("rating"))
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (raw.filter(ok).repartition(parts, *KEY).groupBy(*KEY).agg(F.max("rating").alias("rating"))
             .withColumn("rated_at", epoch_to_ntz("timestamp")))
 
 

@@ -34,6 +34,16 @@ def test_positions_do_not_window_raw_rows_in_one_partition(spark, sf001):
     assert raw_window == []
 
 
+def test_cleaning_groups_no_rows_before_they_are_dealt_out(spark, sf001):
+    for fn in (queries.clean_ratings, queries.filter_low_activity):
+        plan = plan_of(fn(spark, sf001)).splitlines()
+        scans = [i for i, line in enumerate(plan) if "FileScan" in line]
+        assert scans
+        for scan in scans:
+            dealt = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
+            assert not any("Aggregate" in line for line in plan[dealt:scan]), fn.__name__
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = plan_of(queries.select_split(spark, sf001))
     assert "PushedFilters: [IsNotNull(data_split), EqualTo(data_split,train)]" in plan
