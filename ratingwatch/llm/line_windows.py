@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ratingwatch.llm.work import join_spread, stored
+from ratingwatch.llm.work import in_parts, join_spread, stored
 
 # Repeated passages of PASSAGE words are always found: each stretch of that length holds a window of RUN words that is compared.
 PASSAGE, RUN = 50, 25
+# Columns of a window: ``place`` holds the text's mark and, in its lower half, the window's first word.
+WINDOW = ["place", "hash", "check", "end"]
 WHITE = b" \t\x0b\f\r"
 WORD, KEPT = re.compile(rb"[^ \t\x0b\f\r]+"), re.compile(rb"\0+")
 
@@ -78,6 +80,18 @@ def windows_of(texts: list[bytes | None], window: int) -> np.ndarray:
     return np.concatenate(out, 1)
 
 
+def window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The windows of all texts, as rows of ``key`` and WINDOW.
+
+    A text's words take many times its size in memory, so few texts are taken apart at a time.
+    """
+    for batch in (part for whole in batches for part in in_parts(whole, "text")):
+        owner, whole, check, start, end = windows_of(batch["text"].cast(pa.binary()).to_pylist(), window)
+        mark = batch["mark"].fill_null(0).to_numpy()[owner]
+        found = [mark << 32 | start, whole, check, end]
+        yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(owner)), *map(pa.array, found)], names=["key", *WINDOW])
+
+
 def cut_words(text: bytes, runs: list[dict[str, int]]) -> tuple[bytes, int]:
     """The text without these runs of words, and the number of lines that went as a whole."""
     n = max(run["end"] for run in runs)
@@ -127,18 +141,8 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 3) -> Dat
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"), F.col(f"`{key}`").alias("key"),
                        F.col(f"`{text}`").alias("text")).withColumn("mark", F.shiftright(F.xxhash64("text"), 32))
-    names = ["place", "hash", "check", "end"]
-
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner, whole, check, start, end = windows_of(batch["text"].cast(pa.binary()).to_pylist(), window)
-            mark = batch["mark"].fill_null(0).to_numpy()[owner]
-            found = [mark << 32 | start, whole, check, end]
-            yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(owner)), *map(pa.array, found)], names=["key", *names])
-
-    # ``place`` holds the text's mark and, in its lower half, the window's first word.
-    told = StructType([StructField("key", rows.schema["key"].dataType), *(StructField(name, LongType()) for name in names)])
-    windows = rows.select("key", "mark", "text").mapInArrow(tell, told)
+    told = StructType([StructField("key", rows.schema["key"].dataType), *(StructField(name, LongType()) for name in WINDOW)])
+    windows = rows.select("key", "mark", "text").mapInArrow(lambda batches: window_rows(batches, window), told)
     place = F.struct("key", "place")
     first = windows.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = join_spread(windows, stored(first, "repeated"), ["hash", "check"], ["key", "place"]).where(place > F.col("first"))
@@ -149,7 +153,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, window: int = 3) -> Dat
 
     @F.arrow_udf("struct<text:string,removed:int>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        done = [(None, 0) if t is None else cut_words(t, run) for t, run in zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist())]
+        done = [cut_words(t.as_py(), run.as_py()) if t.is_valid else (None, 0) for t, run in zip(texts.cast(pa.binary()), runs)]
         left = pa.array([t for t, _ in done], pa.binary()).cast(pa.string())
         return pa.StructArray.from_arrays([left, pa.array([n for _, n in done], pa.int32())], names=["text", "removed"])
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +47,11 @@ def join_spread(rows: DataFrame, found: DataFrame, keys: list[str], by: list[str
 def bound_batches(spark: SparkSession) -> None:
     """Let Python steps take texts in batches of about 8 MB, as 10,000 long texts may not fit a worker's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def in_parts(batch: pa.RecordBatch, text: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """All rows of a batch, in stretches with about ``size`` bytes of ``text`` each; a longer text stays whole."""
+    part = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy(), dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(part)]):
+        yield batch.slice(start, end - start)

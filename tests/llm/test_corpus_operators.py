@@ -6,9 +6,11 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -253,6 +255,20 @@ def test_repeated_words_go_wherever_lines_break(spark):
     assert all(len(rows[i].split()) <= 65 for i in range(1, 30))
 
 
+def test_windows_of_many_texts_take_little_memory():
+    texts = [None, "", *(words(500, seed) for seed in range(1500)), words(300_000, 1), "\n".join(words(3, seed) for seed in range(50))]
+    batch = pa.RecordBatch.from_pydict({"key": pa.array(range(len(texts))), "mark": pa.array(range(len(texts))), "text": pa.array(texts)})
+    tracemalloc.start()
+    found = pa.Table.from_batches(line_windows.window_rows([batch, batch[:0]], 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    owner, *rest, start, end = line_windows.windows_of([text and text.encode() for text in texts], 3)
+    rows = zip(*(column.tolist() for column in (owner, owner << 32 | start, *rest, end)))
+    assert sorted(zip(*found.to_pydict().values())) == sorted(rows)
+    assert peak < 40 * len(texts[-2])
+
+
+
 def test_mix_meets_its_targets(spark):
     docs = make_docs(spark, [words(random.Random(i).randint(0, 300), i) or None for i in range(300)])
     rows = source_mix.mix_sources(docs, "doc_id", "source", n_words(F.col("text")), (5, 2, 1), 1.5).collect()
