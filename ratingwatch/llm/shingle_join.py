@@ -95,8 +95,7 @@ def _sets(words: int):
             found = [shingles(text.as_py(), words) for text in batch["text"]]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *found])))
-            same = np.array([_mark(f) for f in found], np.int64) == batch["mark"].to_numpy()
-            yield pa.RecordBatch.from_arrays([batch["mark"], lists], names=["mark", "set"]).filter(pa.array(same))
+            yield pa.RecordBatch.from_arrays([pa.array([_mark(f) for f in found], pa.int64()), lists], names=["mark", "set"])
 
     return run
 
@@ -163,11 +162,12 @@ def link_documents(docs: DataFrame, key: str, text: str, words: int = 5, percent
         "sketches")
     members = counted.where("n is not null").select("key", "n", "mark")
 
-    # Sets that share enough of their prefix to have a partner.
+    # Keys of the sets that share enough of their prefix to have a partner.  Each set goes on once, however often its row comes.
     able = (counted.where("n is null").groupBy("mark").agg(F.count_distinct("hash").alias("shared"))
             .join(members.where("key is not null").groupBy("mark").agg(F.min("key").alias("key"), F.max("n").alias("n")), "mark")
-            .where(f"shared >= 1 + ceil({percent} * n / 100) div 10").select("key", "mark"))
-    sets = stored(rows.join(able, "key").select("text", "mark").mapInArrow(_sets(words), "mark long, set array<long>"), "sets")
+            .where(f"shared >= 1 + ceil({percent} * n / 100) div 10").select("key"))
+    sets = stored(rows.join(able, "key", "left_semi").select("text").mapInArrow(_sets(words), "mark long, set array<long>")
+                  .dropDuplicates(["mark"]), "sets")
 
     # Among these, a partner shares one of the rarest shingles: all but the needed overlap, and one.
     each = sets.select("mark", F.explode("set").alias("hash"))

@@ -227,6 +227,23 @@ def test_linked_documents_match_pairwise_comparison(spark):
     check_links(spark, texts)
 
 
+def test_repeated_rows_add_no_work_to_the_search_for_links(spark, monkeypatch):
+    counts = []
+
+    def counted(rows, found, keys, by, how="inner"):
+        if keys == ["hash"]:
+            counts.append(rows.count())
+        return join_spread(rows, found, keys, by, how)
+
+    monkeypatch.setattr(shingle_join, "join_spread", counted)
+    text = words(60, 1)
+    for times in (1, 30):
+        docs = make_docs(spark, [text, f"{text} end", words(60, 2)] * times, [4, 7, 9] * times)
+        rows = Counter(shingle_join.link_documents(docs, "doc_id", "text").collect())
+        assert rows == {(4, 56, 4): times, (7, 57, 4): times, (9, 56, 9): times}
+    assert len(counts) == 4 and counts[:2] == counts[2:]
+
+
 def test_a_passage_in_very_many_documents_hides_no_link(spark):
     shared, texts = words(60, 0), []
     for base in range(1, 60):
